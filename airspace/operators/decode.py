@@ -60,7 +60,9 @@ def _typed_state(s: Column) -> Column:
     return F.struct(*fields)
 
 
-def decode_snapshots(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+def decode_snapshots(
+    messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS, extra: Sequence[str] = ()
+) -> DataFrame:
     """Decode topic records into one validated snapshot row each.
 
     Output columns: ``keys``, ``broker_ts`` (the record timestamp), ``snapshot_ts``,
@@ -70,15 +72,19 @@ def decode_snapshots(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) ->
     A value is malformed when it is not a JSON object, lacks ``states``, has ``states`` null, has
     ``states`` that is neither a JSON array nor a string holding one (a lone object is malformed),
     or has any element that is not an object (null included). Keys beyond the fifteen state
-    fields are ignored.
+    fields are ignored. ``extra`` names input columns to carry along (``"text"`` carries the
+    value as text).
     """
     keys = list(keys)
+    carried = [c for c in extra if c != "text"]
     broker = F.col("timestamp") if "timestamp" in messages.columns else F.lit(None).cast("timestamp")
-    base = messages.select(*keys, broker.alias("broker_ts"), F.col("value").cast("string").alias("text"))
+    base = messages.select(
+        *keys, *carried, broker.alias("broker_ts"), F.col("value").cast("string").alias("text")
+    )
 
     parsed = _barrier(
         base,
-        [*keys, "broker_ts"],
+        [*keys, *carried, "broker_ts"],
         text=F.col("text"),
         env=F.from_json("text", _ENVELOPE),
     )
@@ -90,7 +96,7 @@ def decode_snapshots(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) ->
     nested = F.when(held.rlike(r"^\s*\["), F.from_json(held, STATE_TEXT_TYPE))
     staged = _barrier(
         parsed,
-        [*keys, "broker_ts"],
+        [*keys, *carried, "broker_ts"],
         text=F.col("text"),
         ts_text=F.col("env.timestamp"),
         is_object=is_object,
@@ -106,6 +112,7 @@ def decode_snapshots(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) ->
     )
     out = staged.select(
         *keys,
+        *carried,
         "broker_ts",
         F.when(~malformed, _as_bigint(F.col("ts_text"))).alias("snapshot_ts"),
         malformed.alias("is_malformed"),
@@ -113,10 +120,18 @@ def decode_snapshots(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) ->
         F.when(~malformed, F.size(raw_states)).alias("state_count"),
         F.when(~malformed, F.transform(raw_states, _typed_state)).alias("states"),
         F.when(malformed, F.col("text")).alias("raw_value"),
+        *([F.col("text")] if "text" in extra else []),
     )
     return out
 
 
+def state_object_keys(text: Column) -> Column:
+    """Per state object of a snapshot value, its distinct top-level keys (list or text-held list)."""
+    direct = F.from_json(text, "states ARRAY<STRING>")["states"]
+    held = F.from_json(F.from_json(text, "states STRING")["states"], "ARRAY<STRING>")
+    return F.transform(F.coalesce(direct, held), lambda e: F.array_distinct(F.json_object_keys(e)))
+
+
 def well_formed(snapshots: DataFrame) -> DataFrame:
     """Decoded snapshots that are not malformed."""
     return snapshots.where(~F.col("is_malformed"))

@@ -105,3 +105,16 @@ def multi_box_fastest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.per_box(snapshots(spark, tables_dir), boxes).select(
         *MESSAGE_KEYS, "geofence", "fastest_callsign", "fastest_velocity"
     )
+
+
+def duplicate_aircraft_in_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transponder addresses listed more than once inside one message.
+
+    States are flattened and counted per (message, address) with partial aggregation, so a
+    message with thousands of states is spread over the shuffle rather than scanned pairwise.
+    """
+    flat = decode.flatten_states(decode.well_formed(snapshots(spark, tables_dir)), keep_empty=False)
+    per = flat.where(F.col("icao24").isNotNull()).groupBy(*MESSAGE_KEYS, "icao24").agg(
+        F.count("*").cast("long").alias("occurrences"), F.min("pos").cast("int").alias("first_pos")
+    )
+    return per.where(F.col("occurrences") >= 2)

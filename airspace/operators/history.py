@@ -408,3 +408,59 @@ def latest_states(states: DataFrame) -> DataFrame:
     cols = ["snapshot_ts", "snapshot_id", "pos", "callsign", "latitude", "longitude", "velocity", "baroAltitude"]
     best = states.groupBy("icao24").agg(F.max_by(F.struct(*cols), order).alias("s"))
     return best.select("icao24", *[F.col(f"s.{c}").alias(c) for c in cols])
+
+
+def merge_latest(existing: DataFrame, load: DataFrame) -> DataFrame:
+    """Upsert a load of states into a latest-state table: per aircraft the newer state wins.
+
+    The comparison is on ``(snapshot_ts, snapshot_id, pos)`` only, so the result does not depend
+    on ingestion time or on how rows are split into loads.
+    """
+    return latest_states(existing.unionByName(latest_states(load)))
+
+
+def snapshot_messages_from_history(states: DataFrame) -> DataFrame:
+    """One snapshot message per stored snapshot: ``snapshot_id``, ``key`` (always ``0``), ``value``.
+
+    States are ordered by ``pos``; null fields are left out; NaN is written as ``"NaN"``.
+    """
+    from airspace.operators.decode import assemble_snapshots, encode_snapshot
+
+    snaps = assemble_snapshots(states.repartition("snapshot_id"))
+    return snaps.select(
+        "snapshot_id",
+        F.lit("0").alias("key"),
+        encode_snapshot(F.col("snapshot_ts"), F.col("states")).alias("value"),
+    )
+
+
+def write_day_partitions(compacted: DataFrame, path: str) -> None:
+    """Write the compacted history partitioned by ``day``, replacing only the days present.
+
+    Rerunning over the same history rewrites each day's partition instead of adding to it.
+    """
+    (
+        compacted.repartition("day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
+LATEST_TABLE_SCHEMA = (
+    "icao24 STRING, snapshot_ts BIGINT, snapshot_id BIGINT, pos INT, callsign STRING, "
+    "latitude DOUBLE, longitude DOUBLE, velocity DOUBLE, baroAltitude DOUBLE"
+)
+
+
+def upsert_latest_table(spark, load: DataFrame, path: str, version: int) -> None:
+    """Upsert one load into the latest-state table at ``path`` as commit ``version``.
+
+    Re-running a load with the same version number rewrites the same commit, so a retried load
+    is harmless; a late row never replaces a newer state.
+    """
+    from airspace.sources.keyed import KeyedTable
+
+    table = KeyedTable(path, LATEST_TABLE_SCHEMA, ["icao24"])
+    table.commit(spark, merge_latest(table.previous(spark, version), load), version)

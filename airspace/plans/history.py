@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airspace.operators import history as h
+from airspace.operators import models, proximity, sketches
 from airspace.sources.tables import read_table
 
 
@@ -123,3 +124,60 @@ def emergency_squawk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_position_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """States whose position is more than a minute older than their last contact."""
     return h.stale_position_report(_states(spark, tables_dir))
+
+
+def state_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history without replayed copies, with its UTC day (the partition column when written)."""
+    return h.compacted_states(_states(spark, tables_dir))
+
+
+def aircraft_latest_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-state table after upserting the whole history as one load into an empty table."""
+    states = _states(spark, tables_dir)
+    empty = spark.createDataFrame([], h.LATEST_TABLE_SCHEMA)
+    return h.merge_latest(empty, states)
+
+
+def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One snapshot message per stored snapshot, ready to publish with key 0."""
+    return h.snapshot_messages_from_history(_states(spark, tables_dir))
+
+
+def close_approach_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of aircraft in one snapshot within five nautical miles and 300 metres."""
+    return proximity.close_approach_pairs(_states(spark, tables_dir))
+
+
+def proximity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of aircraft linked by close approaches, per snapshot."""
+    return proximity.connected_components(close_approach_pairs(spark, tables_dir))
+
+
+def approx_distinct_aircraft_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct aircraft per UTC day."""
+    return sketches.approx_distinct_aircraft_daily(_states(spark, tables_dir))
+
+
+def approx_velocity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily median, 90th and 99th percentile of valid ground speed."""
+    return sketches.approx_velocity_quantiles(_states(spark, tables_dir))
+
+
+def approx_frequent_callsigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Callsigns with a noticeable share of all states."""
+    return sketches.approx_frequent_callsigns(_states(spark, tables_dir))
+
+
+def traffic_hotspot_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic hot spots: k-means clusters of positioned states."""
+    return models.traffic_hotspots(_states(spark, tables_dir))
+
+
+def box_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of FRANCE box occupancy for the next 24 hours."""
+    return models.box_count_forecast(_states(spark, tables_dir))
+
+
+def velocity_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States whose speed is anomalous for their aircraft."""
+    return models.velocity_outliers(_states(spark, tables_dir))

@@ -78,6 +78,19 @@ class KeyedTable:
         merged = kept.unionByName(new).checkpoint(eager=True)
         merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
 
+    def commit(self, spark: SparkSession, table: DataFrame, version: int) -> None:
+        """Commit ``table`` (already merged by the caller) as version ``version``."""
+        ensure_checkpoint_dir(spark)
+        cols = [c.split(" ")[0] for c in self._columns()]
+        table.select(*cols).checkpoint(eager=True).write.mode("overwrite").parquet(f"{self.path}/version={version}")
+
+    def previous(self, spark: SparkSession, version: int) -> DataFrame:
+        """The table as of the last commit before ``version``."""
+        versions = [v for v in numbered_children(spark, self.path, "version") if v < version]
+        if not versions:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/version={versions[-1]}")
+
     def _columns(self) -> list[str]:
         return [c.strip() for c in self.schema.split(",")]
 

@@ -185,3 +185,12 @@ def assemble_snapshots(states: DataFrame, group_keys: Sequence[str] = ("snapshot
             lambda x: x["s"],
         ).alias("states"),
     )
+
+
+def project_states(table: DataFrame, keys: Sequence[str] = ("snapshot_id", "snapshot_ts", "pos")) -> DataFrame:
+    """Keep ``keys`` and the fifteen state fields with their types; a missing field is a typed null."""
+    present = set(table.columns)
+    cols = [F.col(k) for k in keys if k in present]
+    for name, dtype in STATE_FIELDS:
+        cols.append((F.col(name).cast(dtype) if name in present else F.lit(None).cast(dtype)).alias(name))
+    return table.select(*cols)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airspace.schema import MESSAGE_KEYS
+from airspace.schema import MESSAGE_KEYS, STATE_TYPE
 
 # Literal separator between sections, as a regular expression for ``split``.
 _SECTION_SPLIT = r"\], \["
@@ -35,6 +35,20 @@ def encode_result(flights: Column, flight_count: Column, fastest_callsign: Colum
     )
 
 
+def result_sections(summaries: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+    """The three result lists of each summary as separate records, in order: section 0 holds the
+    in-box flights as JSON, section 1 the count, section 2 the fastest callsign (or ``null``)."""
+    keys = list(keys)
+    lists = F.array(
+        F.transform("flights", lambda s: F.to_json(s)),
+        F.array(F.col("flight_count").cast("string")),
+        F.array(F.coalesce(F.col("fastest_callsign"), F.lit("null"))),
+    )
+    return summaries.select(*keys, F.posexplode(lists).alias("section", "items")).select(
+        *keys, F.col("section").cast("int").alias("section"), "items"
+    )
+
+
 def _parts(value: Column) -> Column:
     return F.split(value, _SECTION_SPLIT, -1)
 
@@ -104,3 +118,31 @@ def split_batches(results: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> Dat
         F.size(_objects(flights)).cast("int").alias("flight_objects"),
         clean_callsign(F.get(F.col("parts"), 2 * k + i)).alias("fastest"),
     )
+
+
+def decode_results(results: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+    """Split result values into their three texts; anything but three sections is malformed."""
+    keys = list(keys)
+    staged = results.select(*keys, _parts(F.col("value").cast("string")).alias("parts"))
+    ok = F.coalesce(F.size("parts") == 3, F.lit(False))
+    return staged.select(
+        *keys,
+        F.when(ok, F.get(F.col("parts"), 0)).alias("flights_text"),
+        F.when(ok, F.get(F.col("parts"), 1).try_cast("bigint")).alias("flight_count"),
+        F.when(ok, F.get(F.col("parts"), 2)).alias("fastest_text"),
+        (~ok).alias("is_malformed"),
+    )
+
+
+def result_flights(results: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+    """One row per flight object of each valid result: its index, text and parsed state."""
+    keys = list(keys)
+    dec = decode_results(results, keys).where(~F.col("is_malformed"))
+    objs = _objects(F.regexp_replace(F.col("flights_text"), r"^\[\[", ""))
+    flat = dec.select(*keys, F.posexplode(objs).alias("flight_index", "flight_text"))
+    return flat.select(
+        *keys,
+        F.col("flight_index").cast("int").alias("flight_index"),
+        "flight_text",
+        F.from_json("flight_text", STATE_TYPE).alias("state"),
+    )

@@ -60,6 +60,21 @@ def _typed_state(s: Column) -> Column:
     return F.struct(*fields)
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread a small, under-partitioned batch of messages over all cores before parsing.
+
+    Parsing is the costly step and a table of a few large messages may arrive as one split.
+    Inputs that already have at least one partition per core (any sizeable table, any topic
+    with enough partitions) are left untouched, so large inputs never pay for a shuffle.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores)
+
+
 def decode_snapshots(
     messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS, extra: Sequence[str] = ()
 ) -> DataFrame:
@@ -77,6 +92,7 @@ def decode_snapshots(
     """
     keys = list(keys)
     carried = [c for c in extra if c != "text"]
+    messages = spread(messages)
     broker = F.col("timestamp") if "timestamp" in messages.columns else F.lit(None).cast("timestamp")
     base = messages.select(
         *keys, *carried, broker.alias("broker_ts"), F.col("value").cast("string").alias("text")

@@ -139,15 +139,13 @@ def connected_components(edges: DataFrame, group: str = "snapshot_id") -> DataFr
             group, F.col("v").alias("pos"), "label"
         )
         updated = labels.unionByName(offers).groupBy(group, "pos").agg(F.min("label").alias("label"))
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), on=[group, "pos"])
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
+        step = (
+            updated.join(labels.withColumnRenamed("label", "old"), on=[group, "pos"])
+            .select(group, "pos", "label", (F.col("label") < F.col("old")).alias("moved"))
+            .checkpoint(eager=True)
         )
-        labels = updated.checkpoint(eager=True)
-        if changed == 0:
+        labels = step.select(group, "pos", "label")
+        if step.where("moved").limit(1).count() == 0:
             break
     sizes = labels.groupBy(group, "label").agg(F.count("*").cast("long").alias("cluster_size"))
     return labels.join(sizes, on=[group, "label"]).select(

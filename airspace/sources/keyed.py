@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from airspace.sources.tables import ensure_checkpoint_dir
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -64,7 +63,6 @@ class KeyedTable:
         over ``old`` and ``new`` aliases, existing rows matching an update under that condition
         are dropped instead (for keys that change, such as merged sessions).
         """
-        ensure_checkpoint_dir(spark)
         versions = [v for v in numbered_children(spark, self.path, "version") if v < version]
         if versions:
             existing = spark.read.schema(self.schema).parquet(f"{self.path}/version={versions[-1]}")
@@ -75,14 +73,13 @@ class KeyedTable:
             kept = existing.join(new.select(*self.keys), on=self.keys, how="left_anti")
         else:
             kept = existing.alias("old").join(new.alias("new"), on=superseded, how="left_anti")
-        merged = kept.unionByName(new).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        # The new version goes to its own folder, so reading the previous one while writing is safe.
+        kept.unionByName(new).write.mode("overwrite").parquet(f"{self.path}/version={version}")
 
     def commit(self, spark: SparkSession, table: DataFrame, version: int) -> None:
         """Commit ``table`` (already merged by the caller) as version ``version``."""
-        ensure_checkpoint_dir(spark)
         cols = [c.split(" ")[0] for c in self._columns()]
-        table.select(*cols).checkpoint(eager=True).write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        table.select(*cols).write.mode("overwrite").parquet(f"{self.path}/version={version}")
 
     def previous(self, spark: SparkSession, version: int) -> DataFrame:
         """The table as of the last commit before ``version``."""

@@ -43,6 +43,16 @@ def _writer(df: DataFrame, checkpoint: str, trigger, mode: str = "append"):
     return w
 
 
+def _upsert_nonempty(table: KeyedTable, batch: DataFrame, epoch_id: int, superseded=None) -> None:
+    """Upsert a micro-batch unless it is empty (watermark-only batches change nothing)."""
+    batch.persist()
+    try:
+        if not batch.isEmpty():
+            table.upsert(batch.sparkSession, batch, epoch_id, superseded=superseded)
+    finally:
+        batch.unpersist()
+
+
 def _event_time(col: str = "snapshot_ts") -> F.Column:
     return F.timestamp_seconds(F.col(col))
 
@@ -155,7 +165,7 @@ def windowed_box_counts(
     table = KeyedTable(table_dir, WINDOW_COUNTS_SCHEMA, ["window_start"])
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch.sparkSession, batch, epoch_id)
+        _upsert_nonempty(table, batch, epoch_id)
 
     return _writer(agg, checkpoint, trigger, "update").foreachBatch(upsert).start()
 
@@ -247,7 +257,7 @@ def session_tracks(
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch.sparkSession, batch, epoch_id, superseded=covered)
+        _upsert_nonempty(table, batch, epoch_id, superseded=covered)
 
     return _writer(sessions, checkpoint, trigger, "update").foreachBatch(upsert).start()
 
@@ -340,7 +350,7 @@ def latest_state(records: DataFrame, table_dir: str, checkpoint: str, trigger="a
     table = KeyedTable(table_dir, LATEST_SCHEMA, ["icao24"])
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch.sparkSession, batch, epoch_id)
+        _upsert_nonempty(table, batch, epoch_id)
 
     return _writer(latest, checkpoint, trigger, "update").foreachBatch(upsert).start()
 

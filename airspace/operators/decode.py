@@ -109,14 +109,23 @@ def decode_snapshots(
     direct = F.col("env.states")
     # Only values whose states did not parse as a list get the second, text-held reading.
     held = F.when(direct.isNull() & is_object, F.from_json("text", _STATES_AS_TEXT)["states"])
-    nested = F.when(held.rlike(r"^\s*\["), F.from_json(held, STATE_TEXT_TYPE))
-    staged = _barrier(
+    first = _barrier(
         parsed,
         [*keys, *carried, "broker_ts"],
         text=F.col("text"),
         ts_text=F.col("env.timestamp"),
         is_object=is_object,
         direct=direct,
+        held=held,
+    )
+    nested = F.when(F.col("held").rlike(r"^\s*\["), F.from_json("held", STATE_TEXT_TYPE))
+    staged = _barrier(
+        first,
+        [*keys, *carried, "broker_ts"],
+        text=F.col("text"),
+        ts_text=F.col("ts_text"),
+        is_object=F.col("is_object"),
+        direct=F.col("direct"),
         nested=nested,
     )
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from airspace.functions.checks import finite, utc_day, utc_hour_start, valid_velocity
 from airspace.functions.geo import FRANCE, PARIS, Box, positioned
 from airspace.functions.text import normalise_callsign, normalise_country, strip_ws
+from airspace.sources.tables import materialize
 from airspace.operators.sequence import (
+    cluster,
+    with_runs,
     top_k_per_group,
     with_global_rank,
     with_previous,
@@ -23,11 +26,18 @@ from airspace.operators.sequence import (
 
 # States of one aircraft are ordered by time, then snapshot, then list position.
 STATE_ORDER = ["snapshot_ts", "snapshot_id", "pos"]
-# Sequence buckets: one hour of snapshot time for per-aircraft work, one day for global order.
+# Sequence buckets: ten minutes of snapshot time for per-aircraft work (so even an address
+# shared by a third of all rows is split into small tasks), one day for global orders of
+# snapshots or messages.
+AIRCRAFT_BUCKET_S = 600
 HOUR_S = 3600
 DAY_S = 86400
 
 
+# Name of the bucket column the sequence helpers partition by.
+BUCKET = "bucket"
+
+
 def hour_bucket(ts: Column | str = "snapshot_ts") -> Column:
     return F.floor(F.col(ts) / HOUR_S) if isinstance(ts, str) else F.floor(ts / HOUR_S)
 
@@ -103,10 +113,10 @@ def box_count_moving_average(states: DataFrame, box: Box = FRANCE, window: int =
     The global order is numbered with bucketed running totals, and the running sum of counts is
     differenced against the snapshot ``window`` places back through an equi-join on the rank.
     """
-    per = snapshot_box_counts(states, box)
+    per = materialize(cluster(snapshot_box_counts(states, box).withColumn(BUCKET, day_bucket()), [], BUCKET))
     order = ["snapshot_ts", "snapshot_id"]
-    ranked = with_global_rank(per, order, day_bucket(), "g")
-    summed = with_running_sum(ranked, [], order, F.col("flight_count"), day_bucket(), "cum")
+    ranked = materialize(with_global_rank(per, order, BUCKET, "g"))
+    summed = materialize(with_running_sum(ranked, [], order, F.col("flight_count"), BUCKET, "cum"))
     back = summed.select((F.col("g") + window).alias("g"), F.col("cum").alias("cum_back"))
     joined = summed.join(back, on="g", how="left")
     n = F.least(F.col("g"), F.lit(window))
@@ -120,8 +130,10 @@ def box_count_moving_average(states: DataFrame, box: Box = FRANCE, window: int =
 
 def snapshot_gap_report(states: DataFrame, max_gap_s: int = 10) -> DataFrame:
     """Consecutive distinct snapshot times more than ``max_gap_s`` seconds apart."""
+    # Distinct times first (combined map-side), so only one row per instant is bucketed by day.
     ts = states.select("snapshot_ts").where(F.col("snapshot_ts").isNotNull()).distinct()
-    prev = with_previous(ts, [], ["snapshot_ts"], ["snapshot_ts"], day_bucket(), "prev")
+    ts = materialize(cluster(ts.withColumn(BUCKET, day_bucket()), [], BUCKET))
+    prev = with_previous(ts, [], ["snapshot_ts"], ["snapshot_ts"], BUCKET, "prev")
     gaps = prev.select(
         F.col("prev.snapshot_ts").alias("gap_start"),
         F.col("snapshot_ts").alias("gap_end"),
@@ -146,25 +158,35 @@ def snapshot_scan_time_box(states: DataFrame, at: int = 1767873600, box: Box = P
 # ---------------------------------------------------------------- per-aircraft sequences
 
 
-def _positioned_sequence(states: DataFrame, box: Box = FRANCE) -> DataFrame:
-    return (
-        distinct_states(states)
-        .where(positioned_col())
-        .select(*STATE_ORDER, "icao24", "latitude", "longitude", in_box_col(box).alias("in_box"))
+def aircraft_hours(states: DataFrame, cols: list) -> DataFrame:
+    """States partitioned by (aircraft, time bucket) with replayed copies dropped there.
+
+    Copies share aircraft and time, so de-duplication needs no shuffle of its own, and every
+    later per-aircraft step reuses this partitioning.
+    """
+    d = states.select(*STATE_ORDER, "icao24", *cols).withColumn(
+        BUCKET, F.floor(F.col("snapshot_ts") / AIRCRAFT_BUCKET_S)
     )
+    return materialize(cluster(d, ["icao24"], BUCKET, distinct_on=["snapshot_id", "pos"]))
+
+
+def _positioned_sequence(states: DataFrame, box: Box = FRANCE) -> DataFrame:
+    located = states.where(positioned_col()).withColumn("in_box", in_box_col(box))
+    return aircraft_hours(located, ["latitude", "longitude", "in_box"])
 
 
 def aircraft_track(states: DataFrame, max_gap_s: int = 1800) -> DataFrame:
     """Track segments per aircraft, split where consecutive positioned states are over ``max_gap_s`` apart."""
     seq = _positioned_sequence(states)
-    prev = with_previous(seq, ["icao24"], STATE_ORDER, ["snapshot_ts"], hour_bucket(), "prev")
-    flagged = prev.withColumn(
-        "_new",
-        F.when(
-            F.col("prev").isNull() | (F.col("snapshot_ts") - F.col("prev.snapshot_ts") > max_gap_s), 1
-        ).otherwise(0),
-    )
-    numbered = with_running_sum(flagged, ["icao24"], STATE_ORDER, F.col("_new").cast("long"), hour_bucket(), "segment")
+    numbered = with_runs(
+        seq,
+        ["icao24"],
+        STATE_ORDER,
+        ["snapshot_ts"],
+        BUCKET,
+        lambda prev, cur: cur["snapshot_ts"] - prev["snapshot_ts"] > max_gap_s,
+        name="segment",
+    )
     order = F.struct(*[F.col(c) for c in STATE_ORDER])
     pos = F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     out = numbered.groupBy("icao24", "segment").agg(
@@ -190,7 +212,7 @@ def aircraft_track(states: DataFrame, max_gap_s: int = 1800) -> DataFrame:
 def aircraft_box_entries(states: DataFrame, box: Box = FRANCE) -> DataFrame:
     """Each positioned state whose in-box status differs from the aircraft's previous one."""
     seq = _positioned_sequence(states, box)
-    prev = with_previous(seq, ["icao24"], STATE_ORDER, ["in_box"], hour_bucket(), "prev")
+    prev = with_previous(seq, ["icao24"], STATE_ORDER, ["in_box"], BUCKET, "prev")
     changed = prev.where(F.col("prev").isNotNull() & (F.col("prev.in_box") != F.col("in_box")))
     return changed.select(
         "icao24",
@@ -207,7 +229,7 @@ def box_dwell_time(states: DataFrame, box: Box = FRANCE, max_step_s: int = 600)
     Each step is credited to the day of its earlier state.
     """
     seq = _positioned_sequence(states, box)
-    prev = with_previous(seq, ["icao24"], STATE_ORDER, ["snapshot_ts", "in_box"], hour_bucket(), "prev")
+    prev = with_previous(seq, ["icao24"], STATE_ORDER, ["snapshot_ts", "in_box"], BUCKET, "prev")
     step = F.col("snapshot_ts") - F.col("prev.snapshot_ts")
     pairs = prev.where(F.col("in_box") & F.col("prev.in_box") & (step <= max_step_s)).select(
         "icao24", utc_day(F.col("prev.snapshot_ts")).alias("day"), step.alias("step")
@@ -217,24 +239,39 @@ def box_dwell_time(states: DataFrame, box: Box = FRANCE, max_step_s: int = 600)
 
 
 def callsign_history(states: DataFrame) -> DataFrame:
-    """One period per run of the same normalised callsign, with the next period's start as its end."""
-    seq = (
-        distinct_states(states)
-        .select(*STATE_ORDER, "icao24", normalise_callsign(F.col("callsign")).alias("cs"))
-        .where(F.col("cs").isNotNull())
+    """One period per run of the same normalised callsign, with the next period's start as its end.
+
+    A row that starts period p also ends period p - 1, so each start contributes its time both
+    as ``valid_from`` of its own period and as ``valid_to`` of the one before; a single
+    aggregation per (aircraft, period) collects both, with no self-join.
+    """
+    named = states.withColumn("cs", normalise_callsign(F.col("callsign"))).where(F.col("cs").isNotNull())
+    seq = aircraft_hours(named, ["cs"])
+    numbered = with_runs(
+        seq, ["icao24"], STATE_ORDER, ["cs"], BUCKET, lambda prev, cur: prev["cs"] != cur["cs"], name="period"
+    )
+    first = F.struct(*[F.col(c) for c in STATE_ORDER], F.col("cs"))
+    own = F.struct(F.col("period").alias("period"), first.alias("first"), F.lit(None).cast("long").alias("valid_to"))
+    closes = F.struct(
+        (F.col("period") - 1).alias("period"),
+        F.when(F.lit(False), first).alias("first"),
+        F.col("snapshot_ts").alias("valid_to"),
     )
-    prev = with_previous(seq, ["icao24"], STATE_ORDER, ["cs"], hour_bucket(), "prev")
-    flagged = prev.withColumn(
-        "_new", F.when(F.col("prev").isNull() | (F.col("prev.cs") != F.col("cs")), 1).otherwise(0)
+    parts = numbered.select(
+        "icao24",
+        F.explode(
+            F.when(F.col("period_start") & (F.col("period") > 1), F.array(own, closes)).otherwise(F.array(own))
+        ).alias("p"),
     )
-    numbered = with_running_sum(flagged, ["icao24"], STATE_ORDER, F.col("_new").cast("long"), hour_bucket(), "period")
-    periods = numbered.groupBy("icao24", "period").agg(
-        F.min_by("cs", F.struct(*[F.col(c) for c in STATE_ORDER])).alias("callsign"),
-        F.min("snapshot_ts").alias("valid_from"),
+    periods = parts.groupBy("icao24", F.col("p.period").alias("period")).agg(
+        F.min("p.first").alias("first"), F.max("p.valid_to").alias("valid_to")
     )
-    nxt = periods.select("icao24", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
-    return periods.join(nxt, on=["icao24", "period"], how="left").select(
-        "icao24", F.col("period").cast("int").alias("period"), "callsign", "valid_from", "valid_to"
+    return periods.select(
+        "icao24",
+        F.col("period").cast("int").alias("period"),
+        F.col("first.cs").alias("callsign"),
+        F.col("first.snapshot_ts").alias("valid_from"),
+        "valid_to",
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airspace.operators.decode import decode_snapshots, state_object_keys
-from airspace.operators.sequence import with_previous
+from airspace.operators.sequence import cluster, with_previous
+from airspace.sources.tables import materialize
 from airspace.functions.geo import FRANCE, Box
 from airspace.operators.summary import box_flights, fastest
 from airspace.schema import MESSAGE_KEYS, STATE_FIELD_NAMES
@@ -81,9 +82,9 @@ def fastest_changes(summaries: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) ->
     keys = list(keys)
     order = ["snapshot_ts", *keys]
     seq = summaries.where(F.col("snapshot_ts").isNotNull() & F.col("fastest_callsign").isNotNull()).select(
-        *order, F.trim(F.col("fastest_callsign")).alias("current")
+        *order, F.trim(F.col("fastest_callsign")).alias("current"), F.floor(F.col("snapshot_ts") / 86400).alias("day")
     )
-    prev = with_previous(seq, [], order, ["current"], F.floor(F.col("snapshot_ts") / 86400), "prev")
+    prev = with_previous(materialize(cluster(seq, [], "day")), [], order, ["current"], "day", "prev")
     changed = prev.where(F.col("prev").isNull() | (F.col("prev.current") != F.col("current")))
     return changed.select(*keys, "snapshot_ts", F.col("prev.current").alias("previous"), "current")
 

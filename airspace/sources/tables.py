@@ -61,3 +61,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{path}/rdd-checkpoints")
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a frame feeds two branches of a plan (a summary and a join back): both read the
+    stored rows instead of recomputing the frame's whole lineage, and the lineage is cut, so a
+    lost executor does not force recomputation from the source. Partitioning is kept.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    # Without a persisted copy, writing the checkpoint would compute the frame a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

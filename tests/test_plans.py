@@ -37,15 +37,21 @@ def test_sequences_never_partition_rows_by_aircraft_alone(spark):
     ever moves per-(aircraft, hour) summaries, i.e. it sits directly on an aggregate."""
     for job in (history.aircraft_track, history.aircraft_box_entries, history.box_dwell_time, history.callsign_history):
         lines = plan(job(spark, tables_dir("sf0.01"))).splitlines()
-        assert any(re.search(r"hashpartitioning\(icao24#\d+, _seq_bucket#\d+", ln) for ln in lines), job.__name__
+        assert any(re.search(r"hashpartitioning\(icao24#\d+, bucket#\d+", ln) for ln in lines), job.__name__
         for i, ln in enumerate(lines):
             if re.search(r"Exchange hashpartitioning\(icao24#\d+, \d+\)", ln):
                 assert "Aggregate(" in lines[i + 1], f"{job.__name__}: {ln.strip()} over {lines[i + 1].strip()}"
 
 
-def test_global_orders_use_buckets(spark):
-    for job in (history.box_count_moving_average, history.snapshot_gap_report):
-        p = plan(job(spark, tables_dir("sf0.01")))
-        # Row-level windows are partitioned by a day bucket; only per-bucket summaries use a
-        # single-partition window.
-        assert "_seq_bucket" in p
+def test_global_orders_window_per_bucket(spark):
+    """A global order never puts all rows in one window partition: row-level windows are per
+    bucket, and only the per-bucket summaries share one partition."""
+    from pyspark.sql import functions as F
+
+    from airspace.operators.sequence import with_global_rank, with_previous
+
+    df = spark.range(1000).select(F.col("id").alias("t"), (F.col("id") / 100).cast("long").alias("bucket"))
+    for out in (with_global_rank(df, ["t"], "bucket", "g"), with_previous(df, [], ["t"], ["t"], "bucket")):
+        p = plan(out)
+        assert re.search(r"windowspecdefinition\(bucket#\d+L?, t#\d+", p)
+        assert sorted(r["g"] for r in out.collect()) == list(range(1, 1001)) if "g" in out.columns else True

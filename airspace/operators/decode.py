@@ -13,14 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airspace.schema import MESSAGE_KEYS, STATE_FIELDS, STATE_TEXT_TYPE
-
-_ENVELOPE = T.StructType(
-    [
-        T.StructField("timestamp", T.StringType(), True),
-        T.StructField("states", STATE_TEXT_TYPE, True),
-    ]
-)
+from airspace.schema import MESSAGE_KEYS, STATE_FIELD_NAMES, STATE_FIELDS
+
+# State fields the per-message summaries read; decoding only these skips converting the rest.
+SUMMARY_FIELDS = ("longitude", "latitude", "velocity", "callsign")
+# The smallest useful reading, for jobs that only need the envelope and the list shape.
+ADDRESS_FIELDS = ("icao24",)
+
+
+def _text_type(fields: Sequence[str]) -> T.ArrayType:
+    wanted = set(fields)
+    return T.ArrayType(
+        T.StructType([T.StructField(n, T.StringType(), True) for n, _ in STATE_FIELDS if n in wanted])
+    )
+
+
+def _envelope(fields: Sequence[str]) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("timestamp", T.StringType(), True),
+            T.StructField("states", _text_type(fields), True),
+        ]
+    )
 _STATES_AS_TEXT = T.StructType([T.StructField("states", T.StringType(), True)])
 
 
@@ -42,7 +56,7 @@ def _as_bigint(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), whole)
 
 
-def _typed_state(s: Column) -> Column:
+def _typed_state(s: Column, wanted: Sequence[str]) -> Column:
     """Convert one state of raw JSON texts to the typed state struct.
 
     Doubles accept a number or numeric text; JSON null, an absent key or other text give null,
@@ -50,6 +64,8 @@ def _typed_state(s: Column) -> Column:
     """
     fields = []
     for name, dtype in STATE_FIELDS:
+        if name not in wanted:
+            continue
         raw = s[name]
         if isinstance(dtype, T.DoubleType):
             fields.append(raw.try_cast("double").alias(name))
@@ -76,7 +92,10 @@ def spread(messages: DataFrame) -> DataFrame:
 
 
 def decode_snapshots(
-    messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS, extra: Sequence[str] = ()
+    messages: DataFrame,
+    keys: Sequence[str] = MESSAGE_KEYS,
+    extra: Sequence[str] = (),
+    fields: Sequence[str] = STATE_FIELD_NAMES,
 ) -> DataFrame:
     """Decode topic records into one validated snapshot row each.
 
@@ -88,8 +107,11 @@ def decode_snapshots(
     ``states`` that is neither a JSON array nor a string holding one (a lone object is malformed),
     or has any element that is not an object (null included). Keys beyond the fifteen state
     fields are ignored. ``extra`` names input columns to carry along (``"text"`` carries the
-    value as text).
+    value as text). ``fields`` limits the state fields that are converted (all fifteen by
+    default); validation is the same whatever the selection.
     """
+    fields = [n for n in STATE_FIELD_NAMES if n in set(fields)]
+    text_type = _text_type(fields)
     keys = list(keys)
     carried = [c for c in extra if c != "text"]
     messages = spread(messages)
@@ -102,7 +124,7 @@ def decode_snapshots(
         base,
         [*keys, *carried, "broker_ts"],
         text=F.col("text"),
-        env=F.from_json("text", _ENVELOPE),
+        env=F.from_json("text", _envelope(fields)),
     )
 
     is_object = F.coalesce(F.col("text").rlike(r"^\s*\{"), F.lit(False))
@@ -118,7 +140,7 @@ def decode_snapshots(
         direct=direct,
         held=held,
     )
-    nested = F.when(F.col("held").rlike(r"^\s*\["), F.from_json("held", STATE_TEXT_TYPE))
+    nested = F.when(F.col("held").rlike(r"^\s*\["), F.from_json("held", text_type))
     staged = _barrier(
         first,
         [*keys, *carried, "broker_ts"],
@@ -143,7 +165,7 @@ def decode_snapshots(
         malformed.alias("is_malformed"),
         (~malformed & F.col("direct").isNull()).alias("states_as_text"),
         F.when(~malformed, F.size(raw_states)).alias("state_count"),
-        F.when(~malformed, F.transform(raw_states, _typed_state)).alias("states"),
+        F.when(~malformed, F.transform(raw_states, lambda x: _typed_state(x, fields))).alias("states"),
         F.when(malformed, F.col("text")).alias("raw_value"),
         *([F.col("text")] if "text" in extra else []),
     )
@@ -171,12 +193,13 @@ def flatten_states(
     every state column null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
+    present = set(snapshots.schema["states"].dataType.elementType.fieldNames())
     flat = snapshots.select(*keys, "snapshot_ts", explode("states").alias("pos", "s"))
     return flat.select(
         *keys,
         "snapshot_ts",
         "pos",
-        *[F.col("s")[name].alias(name) for name, _ in STATE_FIELDS],
+        *[F.col("s")[name].alias(name) for name, _ in STATE_FIELDS if name in present],
     )
 
 

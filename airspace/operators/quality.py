@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airspace.operators.decode import decode_snapshots, state_object_keys
+from airspace.operators.decode import ADDRESS_FIELDS, SUMMARY_FIELDS, decode_snapshots, state_object_keys
 from airspace.operators.sequence import cluster, with_previous
 from airspace.sources.tables import materialize
 from airspace.functions.geo import FRANCE, Box
@@ -29,7 +29,9 @@ def message_quality_report(messages: DataFrame) -> DataFrame:
     equal bytes decode alike, so the flags are counted per (topic, digest) group and then summed
     per topic, all in one pass over the topic.
     """
-    decoded = decode_snapshots(messages.withColumn("digest", value_digest()), extra=["digest"])
+    decoded = decode_snapshots(
+        messages.withColumn("digest", value_digest()), extra=["digest"], fields=ADDRESS_FIELDS
+    )
     wf = ~F.col("is_malformed")
     groups = decoded.groupBy("topic", "digest").agg(
         F.count("*").cast("long").alias("n"),
@@ -61,7 +63,7 @@ def late_messages(snapshots: DataFrame, max_delay_s: float = 60.0, keys: Sequenc
 def unknown_fields(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """Keys in state objects beyond the fifteen known fields: states and messages holding each."""
     keys = list(keys)
-    decoded = decode_snapshots(messages, keys, extra=["text"])
+    decoded = decode_snapshots(messages, keys, extra=["text"], fields=ADDRESS_FIELDS)
     known = F.array(*[F.lit(n) for n in STATE_FIELD_NAMES])
     per_state = decoded.where(~F.col("is_malformed")).select(
         *keys, F.explode(state_object_keys(F.col("text"))).alias("fields")
@@ -97,7 +99,9 @@ def first_deliveries(messages: DataFrame, box: Box = FRANCE, keys: Sequence[str]
     (then smallest topic, partition, offset) is kept. Malformed values give no row.
     """
     keys = list(keys)
-    decoded = decode_snapshots(messages.withColumn("digest", value_digest()), keys, extra=["digest"])
+    decoded = decode_snapshots(
+        messages.withColumn("digest", value_digest()), keys, extra=["digest"], fields=SUMMARY_FIELDS
+    )
     flights = box_flights(F.col("states"), box)
     top = fastest(F.col("states"))
     rows = decoded.select(

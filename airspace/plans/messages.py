@@ -19,9 +19,10 @@ from airspace.sources.tables import read_table
 MAX_GEOFENCES = 1000
 
 
-def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every snapshot message decoded, malformed ones flagged."""
-    return decode.decode_snapshots(read_table(spark, tables_dir, "snapshot_messages"))
+def snapshots(spark: SparkSession, tables_dir: str, fields=decode.STATE_FIELD_NAMES) -> DataFrame:
+    """Every snapshot message decoded, malformed ones flagged; ``fields`` are the state fields
+    the job reads (all by default)."""
+    return decode.decode_snapshots(read_table(spark, tables_dir, "snapshot_messages"), fields=fields)
 
 
 def load_geofences(spark: SparkSession, tables_dir: str) -> list[Box]:
@@ -34,14 +35,14 @@ def load_geofences(spark: SparkSession, tables_dir: str) -> list[Box]:
 
 def snapshot_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One validated row per message; malformed ones keep their raw text."""
-    return snapshots(spark, tables_dir).select(
+    return snapshots(spark, tables_dir, decode.ADDRESS_FIELDS).select(
         *MESSAGE_KEYS, "snapshot_ts", "is_malformed", "state_count", "raw_value"
     )
 
 
 def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: FRANCE box count and the fastest aircraft of the whole snapshot, per message."""
-    return summary.summarise(snapshots(spark, tables_dir), FRANCE).select(
+    return summary.summarise(snapshots(spark, tables_dir, decode.SUMMARY_FIELDS), FRANCE).select(
         *MESSAGE_KEYS,
         "snapshot_ts",
         "flight_count",
@@ -78,23 +79,23 @@ def states_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def callsign_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Callsigns of the aircraft inside the FRANCE box, per message, in list order."""
-    return summary.callsign_project(snapshots(spark, tables_dir), FRANCE)
+    return summary.callsign_project(snapshots(spark, tables_dir, decode.SUMMARY_FIELDS), FRANCE)
 
 
 def fastest_in_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fastest aircraft among those inside the FRANCE box, per message."""
-    return summary.fastest_in_region(snapshots(spark, tables_dir), FRANCE)
+    return summary.fastest_in_region(snapshots(spark, tables_dir, decode.SUMMARY_FIELDS), FRANCE)
 
 
 def fastest_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The three fastest aircraft of each message."""
-    return summary.fastest_top_k(snapshots(spark, tables_dir), k)
+    return summary.fastest_top_k(snapshots(spark, tables_dir, decode.SUMMARY_FIELDS), k)
 
 
 def multi_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aircraft count in every named geofence for every message, zeros included."""
     boxes = load_geofences(spark, tables_dir)
-    return summary.per_box(snapshots(spark, tables_dir), boxes).select(
+    return summary.per_box(snapshots(spark, tables_dir, decode.SUMMARY_FIELDS), boxes).select(
         *MESSAGE_KEYS, "geofence", "flight_count"
     )
 
@@ -102,7 +103,7 @@ def multi_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_box_fastest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fastest aircraft inside each named geofence for every message."""
     boxes = load_geofences(spark, tables_dir)
-    return summary.per_box(snapshots(spark, tables_dir), boxes).select(
+    return summary.per_box(snapshots(spark, tables_dir, decode.SUMMARY_FIELDS), boxes).select(
         *MESSAGE_KEYS, "geofence", "fastest_callsign", "fastest_velocity"
     )
 
@@ -113,7 +114,9 @@ def duplicate_aircraft_in_snapshot(spark: SparkSession, tables_dir: str) -> Data
     States are flattened and counted per (message, address) with partial aggregation, so a
     message with thousands of states is spread over the shuffle rather than scanned pairwise.
     """
-    flat = decode.flatten_states(decode.well_formed(snapshots(spark, tables_dir)), keep_empty=False)
+    flat = decode.flatten_states(
+        decode.well_formed(snapshots(spark, tables_dir, decode.ADDRESS_FIELDS)), keep_empty=False
+    )
     per = flat.where(F.col("icao24").isNotNull()).groupBy(*MESSAGE_KEYS, "icao24").agg(
         F.count("*").cast("long").alias("occurrences"), F.min("pos").cast("int").alias("first_pos")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airspace.functions.geo import FRANCE
 from airspace.operators import archive, quality, results, summary
+from airspace.operators.decode import ADDRESS_FIELDS, SUMMARY_FIELDS
 from airspace.plans.messages import snapshots
 from airspace.schema import MESSAGE_KEYS
 from airspace.sources.tables import read_table
@@ -36,7 +37,7 @@ def archive_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive rows built from the summary of every well-formed snapshot message."""
-    return archive.archive_rows(summary.summarise(snapshots(spark, tables_dir), FRANCE)).select(
+    return archive.archive_rows(summary.summarise(snapshots(spark, tables_dir, SUMMARY_FIELDS), FRANCE)).select(
         *MESSAGE_KEYS, "row_key", "names", "number", "highest"
     )
 
@@ -55,7 +56,7 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that reached the broker more than a minute after their snapshot time."""
-    return quality.late_messages(snapshots(spark, tables_dir))
+    return quality.late_messages(snapshots(spark, tables_dir, ADDRESS_FIELDS))
 
 
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fastest_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes of the worldwide fastest aircraft from one message to the next."""
-    return quality.fastest_changes(summary.summarise(snapshots(spark, tables_dir), FRANCE))
+    return quality.fastest_changes(summary.summarise(snapshots(spark, tables_dir, SUMMARY_FIELDS), FRANCE))
 
 
 def snapshot_dedup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from airspace.sources.tables import read_table, run_dir
 from airspace.sources.topics import message_value as _message_value
 
 
-def _summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.summarise(snapshots(spark, tables_dir), FRANCE)
+def _summaries(spark: SparkSession, tables_dir: str, fields=decode.STATE_FIELD_NAMES) -> DataFrame:
+    return summary.summarise(snapshots(spark, tables_dir, fields), FRANCE)
 
 
 def state_project(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,12 +66,14 @@ def geofence_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geofence_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message, the number of states inside the FRANCE box."""
-    return _summaries(spark, tables_dir).select(*MESSAGE_KEYS, "flight_count")
+    return _summaries(spark, tables_dir, decode.SUMMARY_FIELDS).select(*MESSAGE_KEYS, "flight_count")
 
 
 def fastest_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message, the fastest moving aircraft of the whole snapshot."""
-    return _summaries(spark, tables_dir).select(*MESSAGE_KEYS, "fastest_callsign", "fastest_velocity")
+    return _summaries(spark, tables_dir, decode.SUMMARY_FIELDS).select(
+        *MESSAGE_KEYS, "fastest_callsign", "fastest_velocity"
+    )
 
 
 def first_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,13 +128,15 @@ def callsign_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def names_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-box callsigns of each message rendered as ``{a,b,c}``."""
-    s = _summaries(spark, tables_dir)
+    s = _summaries(spark, tables_dir, decode.SUMMARY_FIELDS)
     return s.select(*MESSAGE_KEYS, archive.names_text(F.transform("flights", lambda x: x["callsign"])).alias("names"))
 
 
 def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive rows (key, names, count, fastest) for every well-formed message."""
-    return archive.archive_rows(_summaries(spark, tables_dir)).select("row_key", "names", "number", "highest")
+    return archive.archive_rows(_summaries(spark, tables_dir, decode.SUMMARY_FIELDS)).select(
+        "row_key", "names", "number", "highest"
+    )
 
 
 def archive_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airspace.functions.geo import FRANCE, Box
-from airspace.operators.decode import decode_snapshots, flatten_states
+from airspace.operators.decode import ADDRESS_FIELDS, decode_snapshots, flatten_states
 from airspace.operators.quality import value_digest
 from airspace.operators.results import encode_result, monitor_report
 from airspace.operators.summary import box_flights, summarise
@@ -142,7 +142,7 @@ def windowed_box_counts(
     windows it changed with their full totals, which replace the stored rows: replays are
     harmless and nothing is counted twice.
     """
-    decoded = decode_snapshots(records)
+    decoded = decode_snapshots(records, fields=("longitude", "latitude"))
     events = decoded.where(~F.col("is_malformed") & F.col("snapshot_ts").isNotNull()).select(
         _event_time().alias("event_time"), F.size(box_flights(F.col("states"), box)).cast("long").alias("fc")
     )
@@ -233,7 +233,7 @@ def session_tracks(
     since a late state can bridge two sessions. Only the address and the time of each state
     reach Python.
     """
-    decoded = decode_snapshots(records)
+    decoded = decode_snapshots(records, fields=ADDRESS_FIELDS)
     flat = flatten_states(
         decoded.where(~F.col("is_malformed") & F.col("snapshot_ts").isNotNull()), keep_empty=False
     ).where(F.col("icao24").isNotNull())
@@ -335,7 +335,7 @@ def latest_state(records: DataFrame, table_dir: str, checkpoint: str, trigger="a
     partition, offset and list position, so a late message never replaces a newer state; each
     micro-batch upserts the aircraft it changed.
     """
-    decoded = decode_snapshots(records)
+    decoded = decode_snapshots(records, fields=("icao24", "callsign", "latitude", "longitude", "velocity"))
     flat = flatten_states(
         decoded.where(~F.col("is_malformed") & F.col("snapshot_ts").isNotNull()).select(
             *MESSAGE_KEYS, "snapshot_ts", "states"
@@ -388,7 +388,7 @@ def late_quarantine(
     Late and malformed messages keep their raw text. Each micro-batch writes its own folder
     per route, so a replayed batch replaces its output instead of duplicating it.
     """
-    out = route_messages(decode_snapshots(records, extra=["text"]), max_delay_s)
+    out = route_messages(decode_snapshots(records, extra=["text"], fields=ADDRESS_FIELDS), max_delay_s)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()

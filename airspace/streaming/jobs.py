@@ -197,9 +197,13 @@ def _session_updater(max_gap_s: int):
             # The watermark has passed every open session: they are final and already emitted.
             state.remove()
             return
-        times = pd.concat(list(batches), ignore_index=True)["snapshot_ts"]
-        points = times.value_counts()
-        fresh = [(int(t), int(t), int(n)) for t, n in points.items()]
+        # Fold the Arrow batches of this key one at a time into counts per distinct time, so
+        # memory is bounded by the number of distinct snapshot times, not by the rows.
+        counts: dict[int, int] = {}
+        for pdf in batches:
+            for t, n in pdf["snapshot_ts"].value_counts().items():
+                counts[int(t)] = counts.get(int(t), 0) + int(n)
+        fresh = [(t, t, n) for t, n in counts.items()]
         merged = _merge_sessions(open_sessions + fresh, max_gap_s)
         touched = [m for m in merged if any(m[0] <= t <= m[1] for t, _, _ in fresh)]
         state.update(([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged]))
@@ -275,10 +279,17 @@ def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists or pdf.empty:
+    # Keep only the earliest copy while reading the batches of this digest.
+    first = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        cand = pdf.sort_values(["broker_ms", "topic", "partition", "offset"]).iloc[0]
+        order = (cand["broker_ms"], cand["topic"], cand["partition"], cand["offset"])
+        if first is None or order < (first["broker_ms"], first["topic"], first["partition"], first["offset"]):
+            first = cand
+    if state.exists or first is None:
         return
-    first = pdf.sort_values(["broker_ms", "topic", "partition", "offset"]).iloc[0]
     state.update((int(first["broker_ms"]),))
     state.setTimeoutTimestamp(int(first["broker_ms"]) + 3 * _DAY_MS)
     yield pd.DataFrame(

@@ -158,6 +158,32 @@ def with_runs(
     ).drop("_seq_rn", "_seq_lag", "_seq_inner", "_seq_edge", "_seq_first_flag", "_seq_off", "_seq_flag")
 
 
+def with_running_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    bucket: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` over the *earlier* rows of the same keys (null for the
+    first row), combining a within-bucket window with the maxima of earlier buckets."""
+    keys, order = list(keys), list(order)
+    part = [*keys, bucket]
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    valued = df.withColumn("_seq_v", value)
+    inner = valued.withColumn("_seq_in", F.max("_seq_v").over(w))
+
+    maxima = valued.groupBy(*part).agg(F.max("_seq_v").alias("_seq_m"))
+    before = _bucket_window(keys, bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select(*part, F.max("_seq_m").over(before).alias("_seq_prior"))
+
+    joined = inner.join(offsets, on=part, how="left")
+    return joined.withColumn(name, F.greatest(F.col("_seq_in"), F.col("_seq_prior"))).drop(
+        "_seq_v", "_seq_in", "_seq_prior"
+    )
+
+
 def with_global_rank(df: DataFrame, order: Sequence[str], bucket: str, name: str = "rank") -> DataFrame:
     """Add a 1-based rank in ``order`` over the whole frame (a total order is required)."""
     return with_running_sum(df, [], order, F.lit(1).cast("long"), bucket, name)

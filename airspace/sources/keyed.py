@@ -1,6 +1,9 @@
-"""Keyed tables updated by upserts, and epoch-addressed sink folders for micro-batches.
+"""Keyed tables updated by upserts, and epoch-addressed changelogs for micro-batches.
 
-Plain Parquet has no MERGE, so a keyed table is kept as numbered versions:
+Streaming jobs append each micro-batch of changed rows to ``path/epoch=N`` (``write_epoch``);
+readers resolve the log (``latest_per_key``), so no micro-batch ever rewrites earlier output.
+
+Batch loads into a small keyed table use numbered versions instead:
 ``path/version=N`` holds the whole table after commit N, and readers take the highest version
 whose ``_SUCCESS`` marker exists. A micro-batch that is replayed after a failure writes the same
 version again, so upserts are idempotent and a crash mid-write never exposes a partial table.
@@ -97,10 +100,24 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every complete micro-batch folder written by ``write_epoch``."""
+def read_epochs(spark: SparkSession, path: str, schema: str, with_epoch: bool = False) -> DataFrame:
+    """Every complete micro-batch folder written by ``write_epoch``; with ``with_epoch`` the
+    batch number is kept as column ``epoch``."""
+    from pyspark.sql import functions as F
+
     epochs = numbered_children(spark, path, "epoch")
+    full = f"{schema}, epoch BIGINT" if with_epoch else schema
     if not epochs:
-        return spark.createDataFrame([], schema)
-    paths = [f"{path.rstrip('/')}/epoch={e}" for e in epochs]
-    return spark.read.schema(schema).parquet(*paths)
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(f"{schema}, epoch BIGINT").option("basePath", path).parquet(path)
+    df = df.where(F.col("epoch").isin(epochs))
+    return df if with_epoch else df.drop("epoch")
+
+
+def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Resolve a changelog of full rows: per key, the row of the highest ``epoch``."""
+    from pyspark.sql import functions as F
+
+    cols = [c for c in log.columns if c not in set(keys) and c != "epoch"]
+    best = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("r"))
+    return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])

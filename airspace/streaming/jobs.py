@@ -24,7 +24,9 @@ from airspace.operators.quality import value_digest
 from airspace.operators.results import encode_result, monitor_report
 from airspace.operators.summary import box_flights, summarise
 from airspace.schema import MESSAGE_KEYS
-from airspace.sources.keyed import KeyedTable, read_epochs, write_epoch
+from airspace.operators.sequence import cluster, with_running_max, with_running_sum
+from airspace.sources.keyed import latest_per_key, read_epochs, write_epoch
+from airspace.sources.tables import materialize
 from airspace.sources.topics import MESSAGE_KEY, RESULT_TOPIC, SNAPSHOT_TOPICS
 
 # Analysis micro-batch interval, in seconds.
@@ -43,12 +45,17 @@ def _writer(df: DataFrame, checkpoint: str, trigger, mode: str = "append"):
     return w
 
 
-def _upsert_nonempty(table: KeyedTable, batch: DataFrame, epoch_id: int, superseded=None) -> None:
-    """Upsert a micro-batch unless it is empty (watermark-only batches change nothing)."""
+def _log_changes(batch: DataFrame, log_dir: str, epoch_id: int) -> None:
+    """Append a micro-batch of changed rows to the changelog, unless it is empty.
+
+    Each non-empty batch becomes folder ``epoch=N``; a replayed batch rewrites its own folder, so
+    the log holds every change exactly once. Rows carry full current values (not increments),
+    so the latest row per key is the current one and no past folder is ever rewritten.
+    """
     batch.persist()
     try:
         if not batch.isEmpty():
-            table.upsert(batch.sparkSession, batch, epoch_id, superseded=superseded)
+            write_epoch(batch, log_dir, epoch_id)
     finally:
         batch.unpersist()
 
@@ -162,12 +169,16 @@ def windowed_box_counts(
             "max_flight_count",
         )
     )
-    table = KeyedTable(table_dir, WINDOW_COUNTS_SCHEMA, ["window_start"])
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_nonempty(table, batch, epoch_id)
+    def log(batch: DataFrame, epoch_id: int) -> None:
+        _log_changes(batch, table_dir, epoch_id)
+
+    return _writer(agg, checkpoint, trigger, "update").foreachBatch(log).start()
+
 
-    return _writer(agg, checkpoint, trigger, "update").foreachBatch(upsert).start()
+def read_window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current totals per window: the latest logged row of each window."""
+    return latest_per_key(read_epochs(spark, table_dir, WINDOW_COUNTS_SCHEMA, with_epoch=True), ["window_start"])
 
 
 # ---------------------------------------------------------------- sessions per aircraft
@@ -253,17 +264,39 @@ def session_tracks(
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
-    table = KeyedTable(table_dir, SESSION_SCHEMA, ["icao24", "session_start"])
-    covered = (
-        (F.col("old.icao24") == F.col("new.icao24"))
-        & (F.col("old.session_start") >= F.col("new.session_start"))
-        & (F.col("old.last_seen") <= F.col("new.last_seen"))
-    )
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_nonempty(table, batch, epoch_id, superseded=covered)
+    def log(batch: DataFrame, epoch_id: int) -> None:
+        _log_changes(batch, table_dir, epoch_id)
+
+    return _writer(sessions, checkpoint, trigger, "update").foreachBatch(log).start()
+
 
-    return _writer(sessions, checkpoint, trigger, "update").foreachBatch(upsert).start()
+def read_sessions(spark: SparkSession, table_dir: str, max_gap_s: int = 1800) -> DataFrame:
+    """Current sessions from the session changelog.
+
+    Every logged row lies inside its final session, and final sessions of one aircraft are more
+    than ``max_gap_s`` apart, so merging logged intervals (ordered by start, a new group where a
+    start is over ``max_gap_s`` beyond every earlier end) recovers the final sessions; the row
+    logged last in a group is the whole session. Intervals are bucketed by day of start, so one
+    busy aircraft never lands in a single task.
+    """
+    log = read_epochs(spark, table_dir, SESSION_SCHEMA, with_epoch=True).select(
+        "*", (-F.col("epoch")).alias("neg_epoch"), F.floor(F.col("session_start") / 86400).alias("day")
+    )
+    log = materialize(cluster(log, ["icao24"], "day"))
+    order = ["session_start", "neg_epoch", "last_seen"]
+    reach = with_running_max(log, ["icao24"], order, F.col("last_seen"), "day", "reach")
+    flagged = materialize(
+        reach.withColumn(
+            "_new",
+            F.when(F.col("reach").isNull() | (F.col("session_start") - F.col("reach") > max_gap_s), 1).otherwise(0),
+        ).drop("reach")
+    )
+    grouped = with_running_sum(flagged, ["icao24"], order, F.col("_new").cast("long"), "day", "group")
+    best = grouped.groupBy("icao24", "group").agg(
+        F.max_by(F.struct("session_start", "last_seen", "states"), F.col("epoch")).alias("s")
+    )
+    return best.select("icao24", "s.session_start", "s.last_seen", "s.states")
 
 
 # ---------------------------------------------------------------- repeated sends
@@ -344,7 +377,7 @@ def latest_state(records: DataFrame, table_dir: str, checkpoint: str, trigger="a
 
     The streaming aggregate keeps, per aircraft, the state with the greatest snapshot time, then
     partition, offset and list position, so a late message never replaces a newer state; each
-    micro-batch upserts the aircraft it changed.
+    micro-batch logs the aircraft it changed, and ``read_latest_states`` gives the table.
     """
     decoded = decode_snapshots(records, fields=("icao24", "callsign", "latitude", "longitude", "velocity"))
     flat = flatten_states(
@@ -358,12 +391,16 @@ def latest_state(records: DataFrame, table_dir: str, checkpoint: str, trigger="a
     latest = flat.groupBy("icao24").agg(F.max_by(value, order).alias("s")).select(
         "icao24", "s.snapshot_ts", "s.callsign", "s.latitude", "s.longitude", "s.velocity"
     )
-    table = KeyedTable(table_dir, LATEST_SCHEMA, ["icao24"])
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_nonempty(table, batch, epoch_id)
+    def log(batch: DataFrame, epoch_id: int) -> None:
+        _log_changes(batch, table_dir, epoch_id)
+
+    return _writer(latest, checkpoint, trigger, "update").foreachBatch(log).start()
+
 
-    return _writer(latest, checkpoint, trigger, "update").foreachBatch(upsert).start()
+def read_latest_states(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The keyed table of latest states: per aircraft, its most recently logged row."""
+    return latest_per_key(read_epochs(spark, table_dir, LATEST_SCHEMA, with_epoch=True), ["icao24"])
 
 
 # ---------------------------------------------------------------- routing late and malformed

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 import message_model as mm
 from airspace.plans import results as result_plans
 from airspace.sources import files
-from airspace.sources.keyed import KeyedTable
 from airspace.sources.topics import read_topic_files
 from airspace.streaming import jobs
 from conftest import assert_same_bag, tables_dir
@@ -90,7 +89,7 @@ def test_analysis_publishes_one_result_per_message_across_restart(spark):
 def test_windowed_box_counts_restart_does_not_double_count(spark):
     folder = tables_dir(SCALE)
     base = run_twice(spark, folder, lambda st, b: jobs.windowed_box_counts(st, f"{b}/table", f"{b}/ck"))
-    got = KeyedTable(f"{base}/table", jobs.WINDOW_COUNTS_SCHEMA, ["window_start"]).current(spark).collect()
+    got = jobs.read_window_counts(spark, f"{base}/table").collect()
     win = defaultdict(list)
     for m in mm.decoded_messages(folder):
         if m["is_malformed"] or m["snapshot_ts"] is None:
@@ -108,7 +107,7 @@ def test_windowed_box_counts_restart_does_not_double_count(spark):
 def test_session_tracks_across_restart(spark):
     folder = tables_dir(SCALE)
     base = run_twice(spark, folder, lambda st, b: jobs.session_tracks(st, f"{b}/table", f"{b}/ck"))
-    got = KeyedTable(f"{base}/table", jobs.SESSION_SCHEMA, ["icao24", "session_start"]).current(spark).collect()
+    got = jobs.read_sessions(spark, f"{base}/table").collect()
     times = defaultdict(list)
     for m in mm.decoded_messages(folder):
         if m["is_malformed"] or m["snapshot_ts"] is None:
@@ -168,7 +167,7 @@ def test_latest_state_and_routes(spark):
             order = (m["snapshot_ts"], m["partition"], m["offset"], i)
             if a not in best or order > best[a][0]:
                 best[a] = (order, (a, m["snapshot_ts"], s.get("callsign"), s["latitude"], s["longitude"], s["velocity"]))
-    got = KeyedTable(f"{base}/latest", jobs.LATEST_SCHEMA, ["icao24"]).current(spark).collect()
+    got = jobs.read_latest_states(spark, f"{base}/latest").collect()
     assert_same_bag(got, [v for _, v in best.values()], "latest")
     got_routes = jobs.read_routes(spark, f"{base}/routes").select("topic", "partition", "offset", "route").collect()
     assert_same_bag(got_routes, routes, "routes")
@@ -206,3 +205,19 @@ def test_result_monitor_stream_matches_batch_across_restart(spark):
         result_plans.result_monitor(spark, folder).collect(),
         "monitor stream",
     )
+
+
+def test_session_log_resolves_merged_sessions(spark):
+    """Made-up changelog: epoch 3 merged the sessions logged in epochs 1 and 2."""
+    from airspace.sources.keyed import write_epoch
+
+    base = fresh() + "/log"
+    rows = {
+        1: [("a", 100, 200, 2), ("a", 20000, 20000, 1), ("b", 0, 0, 1)],
+        2: [("a", 5000, 5100, 2)],
+        3: [("a", 0, 10000, 9)],
+    }
+    for epoch, rs in rows.items():
+        write_epoch(spark.createDataFrame(rs, jobs.SESSION_SCHEMA), base, epoch)
+    got = jobs.read_sessions(spark, base).collect()
+    assert_same_bag(got, [("a", 0, 10000, 9), ("a", 20000, 20000, 1), ("b", 0, 0, 1)], "sessions log")

@@ -12,6 +12,6 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def sql_definitions() -> dict[str, str]:
     """Statement text by job name."""
     return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}

@@ -2,19 +2,19 @@
 
 import pytest
 
-from airspace.plans import history, reference_sql
+from airspace.plans import history, sql_definitions
 from conftest import assert_same_bag, duck_tables, tables_dir
 
-JOBS = {name: getattr(history, name) for name in reference_sql.reference_sql() if hasattr(history, name)}
+JOBS = {name: getattr(history, name) for name in sql_definitions.sql_definitions() if hasattr(history, name)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_sql_definitions(spark, name, scale):
     folder = tables_dir(scale)
     df = JOBS[name](spark, folder)
     con = duck_tables(folder)
-    rel = con.execute(reference_sql.reference_sql()[name])
+    rel = con.execute(sql_definitions.sql_definitions()[name])
     expected = rel.fetchall()
     cols = [d[0] for d in rel.description]
     assert df.columns == cols, f"{name}: columns {df.columns} vs {cols}"

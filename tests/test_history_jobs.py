@@ -1,8 +1,6 @@
 """History jobs without a set-based statement: brute force, error bounds and round trips."""
 
-import json
 import math
-import random
 import tempfile
 from collections import Counter, defaultdict
 

@@ -1,6 +1,5 @@
 """Message, result and archive jobs against a plain-Python reading of the same rules."""
 
-import math
 import re
 from collections import Counter, defaultdict
 

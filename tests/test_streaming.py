@@ -1,13 +1,10 @@
 """Streaming jobs over landed topic files: final results, and restarts from the checkpoint."""
 
 import json
-import math
-import os
 import re
 import tempfile
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 import message_model as mm

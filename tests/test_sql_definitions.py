@@ -2,10 +2,13 @@
 
 import pytest
 
-from airspace.plans import history, sql_definitions
+from airspace.plans import history, results, sql_definitions
 from conftest import assert_same_bag, duck_tables, tables_dir
 
-JOBS = {name: getattr(history, name) for name in sql_definitions.sql_definitions() if hasattr(history, name)}
+JOBS = {
+    name: getattr(history, name, None) or getattr(results, name)
+    for name in sql_definitions.sql_definitions()
+}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -179,6 +179,27 @@ def state_object_keys(text: Column) -> Column:
     return F.transform(F.coalesce(direct, held), lambda e: F.array_distinct(F.json_object_keys(e)))
 
 
+def write_snapshot_tables(
+    snapshots: DataFrame, decoded_path: str, quarantine_path: str, keys: Sequence[str] = MESSAGE_KEYS
+) -> None:
+    """Append decoded snapshots (keys, times and the ordered, typed state list) to one table and
+    malformed messages (keys, broker time and raw text) to a quarantine table.
+
+    The decoded frame is persisted for the two writes so each value is parsed once.
+    """
+    keys = list(keys)
+    snapshots.persist()
+    try:
+        snapshots.where(~F.col("is_malformed")).select(
+            *keys, "broker_ts", "snapshot_ts", "states_as_text", "state_count", "states"
+        ).write.mode("append").parquet(decoded_path)
+        snapshots.where(F.col("is_malformed")).select(*keys, "broker_ts", "raw_value").write.mode(
+            "append"
+        ).parquet(quarantine_path)
+    finally:
+        snapshots.unpersist()
+
+
 def well_formed(snapshots: DataFrame) -> DataFrame:
     """Decoded snapshots that are not malformed."""
     return snapshots.where(~F.col("is_malformed"))

@@ -414,8 +414,8 @@ def stale_position_report(states: DataFrame, max_age_s: float = 60.0) -> DataFra
     return distinct_states(hits).select("snapshot_id", "pos", "icao24", age.alias("staleness_s"))
 
 
-def state_range_validation(states: DataFrame) -> DataFrame:
-    """Per state, the failed checks in a fixed order, and whether none failed."""
+def _failed_checks() -> Column:
+    """The codes of the checks a state fails, in a fixed order (nulls removed)."""
     lat, lon, v = F.col("latitude"), F.col("longitude"), F.col("velocity")
     baro, geo = F.col("baroAltitude"), F.col("geoAltitude")
     checks = [
@@ -426,14 +426,29 @@ def state_range_validation(states: DataFrame) -> DataFrame:
         ("bad_icao24", ~F.coalesce(F.col("icao24").rlike("^[0-9a-f]{6}$"), F.lit(False))),
         ("alt_disagree", finite(baro) & finite(geo) & (F.abs(baro - geo) > 500)),
     ]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
+
+
+def validated_states(states: DataFrame) -> DataFrame:
+    """Every distinct state with its stored values, ``reasons`` and ``is_valid``."""
     return (
         distinct_states(states)
-        .select("snapshot_id", "pos", reasons.alias("reasons"))
-        .select("snapshot_id", "pos", (F.size("reasons") == 0).alias("is_valid"), "reasons")
+        .withColumn("reasons", _failed_checks())
+        .withColumn("is_valid", F.size("reasons") == 0)
     )
 
 
+def state_range_validation(states: DataFrame) -> DataFrame:
+    """Per state, the failed checks in a fixed order, and whether none failed."""
+    return validated_states(states).select("snapshot_id", "pos", "is_valid", "reasons")
+
+
+def write_invalid_states(states: DataFrame, path: str) -> None:
+    """Append the states that fail a check, with their stored values and reasons, to the
+    quarantine table at ``path``."""
+    validated_states(states).where(~F.col("is_valid")).drop("is_valid").write.mode("append").parquet(path)
+
+
 def compacted_states(states: DataFrame) -> DataFrame:
     """The history without replayed copies, with its UTC ``day`` for partitioning."""
     return distinct_states(states).withColumn("day", utc_day(F.col("snapshot_ts")))

@@ -209,3 +209,15 @@ def test_models_produce_sane_output(spark):
     out = history.velocity_outlier_model(spark, folder)
     assert out.columns == ["snapshot_id", "pos", "icao24", "velocity", "median_velocity", "mad", "score"]
     assert out.where(F.col("score") <= 5).count() == 0
+
+
+def test_invalid_states_quarantine(spark):
+    folder = tables_dir("sf0.01")
+    path = tempfile.mkdtemp(prefix="airspace-invalid-") + "/table"
+    states = spark.read.parquet(f"{folder}/state_vectors.parquet")
+    h.write_invalid_states(states, path)
+    stored = spark.read.parquet(path)
+    invalid = history.state_range_validation(spark, folder).where("NOT is_valid")
+    assert stored.count() == invalid.count() > 0
+    assert "icao24" in stored.columns and "reasons" in stored.columns
+    assert stored.where(F.size("reasons") == 0).count() == 0

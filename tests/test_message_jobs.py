@@ -233,3 +233,38 @@ def test_result_monitor_and_split(spark, scale):
                     split.append((*k, n, i, int(counts[i]), nobj, parts[2 * n + i].replace(" ", "").replace("]]", "")))
     assert_same_bag(results.result_monitor(spark, folder).collect(), mon, "monitor")
     assert_same_bag(results.result_batch_split(spark, folder).collect(), split, "split")
+
+
+def test_decoded_and_quarantine_tables(spark):
+    import tempfile
+
+    from airspace.operators import decode
+
+    folder = tables_dir("sf0.01")
+    base = tempfile.mkdtemp(prefix="airspace-decoded-")
+    decoded = decode.decode_snapshots(spark.read.parquet(f"{folder}/snapshot_messages.parquet"))
+    decode.write_snapshot_tables(decoded, f"{base}/snapshots", f"{base}/quarantine")
+    msgs = mm.decoded_messages(folder)
+    good = spark.read.parquet(f"{base}/snapshots")
+    bad = spark.read.parquet(f"{base}/quarantine").collect()
+    assert good.count() == sum(not m["is_malformed"] for m in msgs)
+    assert sorted(r.offset for r in bad) == sorted(m["offset"] for m in msgs if m["is_malformed"])
+    assert all(r.raw_value is not None for r in bad)
+    one = next(m for m in msgs if not m["is_malformed"] and len(m["states"]) > 2)
+    row = good.where(f"offset = {one['offset']}").collect()[0]
+    assert [s.callsign for s in row.states] == [s.get("callsign") for s in one["states"]]
+
+
+def test_archive_merge_in_place_is_idempotent(spark):
+    import tempfile
+
+    from airspace.operators import archive
+
+    folder = tables_dir("sf0.01")
+    path = tempfile.mkdtemp(prefix="airspace-archive-") + "/planes"
+    spark.read.parquet(f"{folder}/planes_archive.parquet").write.parquet(path)
+    new = results.summary_archive(spark, folder)
+    once = sorted(tuple(r) for r in archive.merge_into_archive(spark, new, path).collect())
+    twice = sorted(tuple(r) for r in archive.merge_into_archive(spark, new, path).collect())
+    assert once == twice
+    assert sorted(tuple(r) for r in results.archive_merge_replays(spark, folder).collect()) == once

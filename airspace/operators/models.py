@@ -17,12 +17,17 @@ HOTSPOTS = 12
 SEED = 7
 # Hours of occupancy to forecast after the last observed hour.
 FORECAST_HOURS = 24
-# A speed is anomalous when it is this many robust standard deviations (1.4826 x MAD) from the
-# aircraft's median, given at least this many valid speeds for the aircraft.
-OUTLIER_SCORE = 5.0
+# A speed is anomalous when its modified z-score, 0.6745 x |v - median| / MAD, exceeds 3.5
+# (the usual robust rule), given at least this many valid speeds for the aircraft.
+OUTLIER_SCORE = 3.5
 MIN_PROFILE_STATES = 5
 
 
+def _utc_hour(ts: str) -> F.Column:
+    """Hour of day in UTC, whatever the session time zone."""
+    return (F.floor(F.unix_seconds(ts) / 3600) % 24).cast("int")
+
+
 def traffic_hotspots(states: DataFrame, k: int = HOTSPOTS) -> DataFrame:
     """Cluster positioned states by location with k-means on the unit sphere.
 
@@ -62,7 +67,7 @@ def box_count_forecast(states: DataFrame, hours: int = FORECAST_HOURS, box: Box
     hist = box_count_hourly(states, box).select(
         "hour_start",
         (F.unix_seconds("hour_start") / 3600).alias("t"),
-        F.hour("hour_start").alias("hod"),
+        _utc_hour("hour_start").alias("hod"),
         F.col("avg_flight_count").alias("label"),
     )
     last = hist.agg(F.max("hour_start").alias("last"))
@@ -74,7 +79,7 @@ def box_count_forecast(states: DataFrame, hours: int = FORECAST_HOURS, box: Box
                 F.expr("INTERVAL 1 HOUR"),
             )
         ).alias("hour_start")
-    ).select("hour_start", (F.unix_seconds("hour_start") / 3600).alias("t"), F.hour("hour_start").alias("hod"))
+    ).select("hour_start", (F.unix_seconds("hour_start") / 3600).alias("t"), _utc_hour("hour_start").alias("hod"))
     enc = OneHotEncoder(inputCols=["hod"], outputCols=["hod_vec"], dropLast=False).fit(
         hist.unionByName(future.withColumn("label", F.lit(None).cast("double")))
     )
@@ -90,12 +95,13 @@ def box_count_forecast(states: DataFrame, hours: int = FORECAST_HOURS, box: Box
 
 
 def velocity_outliers(states: DataFrame) -> DataFrame:
-    """States whose valid speed is far from their aircraft's usual speed.
+    """Every valid speed scored against its aircraft's usual speed, anomalous ones flagged.
 
     Each aircraft's profile is the median and median absolute deviation of its valid speeds
     (quantile sketches, merged map-side); states are then scored against their profile. The
     profile join may meet one very common address, which adaptive execution splits across
-    tasks. Returns ``snapshot_id, pos, icao24, velocity, median_velocity, mad, score``.
+    tasks. Returns ``snapshot_id, pos, icao24, velocity, median_velocity, mad, score,
+    is_outlier`` for states of aircraft with a profile.
     """
     v = F.col("velocity")
     d = distinct_states(states).where(valid_velocity(v)).select("snapshot_id", "pos", "icao24", "velocity")
@@ -108,8 +114,15 @@ def velocity_outliers(states: DataFrame) -> DataFrame:
     profile = med.join(mad, on="icao24").where(F.col("n") >= MIN_PROFILE_STATES)
     scored = d.join(profile, on="icao24").withColumn(
         "score",
-        F.abs(v - F.col("median_velocity")) / F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(1.0)),
+        F.lit(0.6745) * F.abs(v - F.col("median_velocity")) / F.greatest(F.col("mad"), F.lit(0.5)),
     )
-    return scored.where(F.col("score") > OUTLIER_SCORE).select(
-        "snapshot_id", "pos", "icao24", "velocity", "median_velocity", "mad", "score"
+    return scored.select(
+        "snapshot_id",
+        "pos",
+        "icao24",
+        "velocity",
+        "median_velocity",
+        "mad",
+        "score",
+        (F.col("score") > OUTLIER_SCORE).alias("is_outlier"),
     )

@@ -179,5 +179,5 @@ def box_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def velocity_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """States whose speed is anomalous for their aircraft."""
+    """Valid speeds scored against each aircraft's profile, anomalous ones flagged."""
     return models.velocity_outliers(_states(spark, tables_dir))

@@ -207,8 +207,9 @@ def test_models_produce_sane_output(spark):
     fc = history.box_count_forecast(spark, folder).collect()
     assert len(fc) == 24 and all(r.forecast_avg_flight_count >= 0 for r in fc)
     out = history.velocity_outlier_model(spark, folder)
-    assert out.columns == ["snapshot_id", "pos", "icao24", "velocity", "median_velocity", "mad", "score"]
-    assert out.where(F.col("score") <= 5).count() == 0
+    assert out.columns == ["snapshot_id", "pos", "icao24", "velocity", "median_velocity", "mad", "score", "is_outlier"]
+    assert out.where(F.col("is_outlier") != (F.col("score") > 3.5)).count() == 0
+    assert out.count() > 0
 
 
 def test_invalid_states_quarantine(spark):

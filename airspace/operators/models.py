@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airspace.functions.checks import valid_velocity
 from airspace.functions.geo import FRANCE, Box, unit_xyz
 from airspace.operators.history import box_count_hourly, distinct_states, positioned_col
+from airspace.sources.tables import materialize
 
 # Number of traffic hot spots, and the seed that makes the clustering repeatable.
 HOTSPOTS = 12
@@ -104,7 +105,10 @@ def velocity_outliers(states: DataFrame) -> DataFrame:
     is_outlier`` for states of aircraft with a profile.
     """
     v = F.col("velocity")
-    d = distinct_states(states).where(valid_velocity(v)).select("snapshot_id", "pos", "icao24", "velocity")
+    # Read three times (median, deviations, scoring): written once instead of recomputed.
+    d = materialize(
+        distinct_states(states).where(valid_velocity(v)).select("snapshot_id", "pos", "icao24", "velocity")
+    )
     med = d.groupBy("icao24").agg(
         F.percentile_approx("velocity", 0.5, 10_000).alias("median_velocity"),
         F.count("*").alias("n"),

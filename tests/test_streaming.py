@@ -218,3 +218,18 @@ def test_session_log_resolves_merged_sessions(spark):
         write_epoch(spark.createDataFrame(rs, jobs.SESSION_SCHEMA), base, epoch)
     got = jobs.read_sessions(spark, base).collect()
     assert_same_bag(got, [("a", 0, 10000, 9), ("a", 20000, 20000, 1), ("b", 0, 0, 1)], "sessions log")
+
+
+def test_analysis_restart_without_new_input_publishes_nothing(spark):
+    from airspace.sources.keyed import numbered_children
+
+    folder = tables_dir(SCALE)
+    start = lambda st, b: jobs.snapshot_stream_analysis(
+        st, f"{b}/results", f"{b}/quarantine", f"{b}/ck", trigger="available_now"
+    )
+    base = run_twice(spark, folder, start)
+    before = numbered_children(spark, f"{base}/results", "epoch")
+    rows = jobs.read_results(spark, f"{base}/results").count()
+    start(read_topic_files(spark, f"{base}/source/*", streaming=True), base).awaitTermination()
+    assert numbered_children(spark, f"{base}/results", "epoch") == before
+    assert jobs.read_results(spark, f"{base}/results").count() == rows

@@ -95,3 +95,43 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     cols = [c for c in log.columns if c not in set(keys) and c != "epoch"]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("r"))
     return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+# Layout of a streaming keyed output: micro-batch changes, and compacted bases.
+CHANGES = "changes"
+COMPACTED = "compacted"
+
+
+def read_changelog(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The live changelog of a keyed output, with column ``epoch``.
+
+    The latest complete compacted base (``compacted/upto=N``) stands for every change up to
+    micro-batch N, so only later micro-batches are read from ``changes``.
+    """
+    from pyspark.sql import functions as F
+
+    bases = numbered_children(spark, f"{table_dir}/{COMPACTED}", "upto")
+    log = read_epochs(spark, f"{table_dir}/{CHANGES}", schema, with_epoch=True)
+    if not bases:
+        return log
+    base = bases[-1]
+    compacted = spark.read.schema(schema).parquet(f"{table_dir}/{COMPACTED}/upto={base}")
+    return compacted.withColumn("epoch", F.lit(base).cast("bigint")).unionByName(log.where(F.col("epoch") > base))
+
+
+def compact_changelog(spark: SparkSession, table_dir: str, schema: str, resolve) -> int | None:
+    """Write the resolved table as of the latest complete micro-batch as a new base.
+
+    ``resolve`` turns a changelog (with ``epoch``) into current rows. Returns the micro-batch
+    number the base covers, or None when nothing was logged yet. Re-running for the same
+    number rewrites the same base. Earlier folders are left for a retention policy to remove.
+    """
+    from pyspark.sql import functions as F
+
+    epochs = numbered_children(spark, f"{table_dir}/{CHANGES}", "epoch")
+    if not epochs:
+        return None
+    upto = epochs[-1]
+    current = resolve(read_changelog(spark, table_dir, schema).where(F.col("epoch") <= upto))
+    current.write.mode("overwrite").parquet(f"{table_dir}/{COMPACTED}/upto={upto}")
+    return upto

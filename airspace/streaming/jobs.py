@@ -25,7 +25,14 @@ from airspace.operators.results import encode_result, monitor_report
 from airspace.operators.summary import box_flights, summarise
 from airspace.schema import MESSAGE_KEYS
 from airspace.operators.sequence import cluster, with_running_max, with_running_sum
-from airspace.sources.keyed import latest_per_key, read_epochs, write_epoch
+from airspace.sources.keyed import (
+    CHANGES,
+    compact_changelog,
+    latest_per_key,
+    read_changelog,
+    read_epochs,
+    write_epoch,
+)
 from airspace.sources.tables import materialize
 from airspace.sources.topics import MESSAGE_KEY, RESULT_TOPIC, SNAPSHOT_TOPICS
 
@@ -171,14 +178,23 @@ def windowed_box_counts(
     )
 
     def log(batch: DataFrame, epoch_id: int) -> None:
-        _log_changes(batch, table_dir, epoch_id)
+        _log_changes(batch, f"{table_dir}/{CHANGES}", epoch_id)
 
     return _writer(agg, checkpoint, trigger, "update").foreachBatch(log).start()
 
 
+def _resolve_windows(log: DataFrame) -> DataFrame:
+    return latest_per_key(log, ["window_start"])
+
+
 def read_window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current totals per window: the latest logged row of each window."""
-    return latest_per_key(read_epochs(spark, table_dir, WINDOW_COUNTS_SCHEMA, with_epoch=True), ["window_start"])
+    return _resolve_windows(read_changelog(spark, table_dir, WINDOW_COUNTS_SCHEMA))
+
+
+def compact_window_counts(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold the window changelog into a compacted base (safe while the stream runs)."""
+    return compact_changelog(spark, table_dir, WINDOW_COUNTS_SCHEMA, _resolve_windows)
 
 
 # ---------------------------------------------------------------- sessions per aircraft
@@ -266,13 +282,23 @@ def session_tracks(
     )
 
     def log(batch: DataFrame, epoch_id: int) -> None:
-        _log_changes(batch, table_dir, epoch_id)
+        _log_changes(batch, f"{table_dir}/{CHANGES}", epoch_id)
 
     return _writer(sessions, checkpoint, trigger, "update").foreachBatch(log).start()
 
 
 def read_sessions(spark: SparkSession, table_dir: str, max_gap_s: int = 1800) -> DataFrame:
-    """Current sessions from the session changelog.
+    """Current sessions from the session changelog (see ``resolve_sessions``)."""
+    return resolve_sessions(read_changelog(spark, table_dir, SESSION_SCHEMA), max_gap_s)
+
+
+def compact_sessions(spark: SparkSession, table_dir: str, max_gap_s: int = 1800) -> int | None:
+    """Fold the session changelog into a compacted base (safe while the stream runs)."""
+    return compact_changelog(spark, table_dir, SESSION_SCHEMA, lambda log: resolve_sessions(log, max_gap_s))
+
+
+def resolve_sessions(log: DataFrame, max_gap_s: int = 1800) -> DataFrame:
+    """Current sessions from a session changelog with column ``epoch``.
 
     Every logged row lies inside its final session, and final sessions of one aircraft are more
     than ``max_gap_s`` apart, so merging logged intervals (ordered by start, a new group where a
@@ -280,7 +306,7 @@ def read_sessions(spark: SparkSession, table_dir: str, max_gap_s: int = 1800) ->
     logged last in a group is the whole session. Intervals are bucketed by day of start, so one
     busy aircraft never lands in a single task.
     """
-    log = read_epochs(spark, table_dir, SESSION_SCHEMA, with_epoch=True).select(
+    log = log.select(
         "*", (-F.col("epoch")).alias("neg_epoch"), F.floor(F.col("session_start") / 86400).alias("day")
     )
     log = materialize(cluster(log, ["icao24"], "day"))
@@ -393,14 +419,23 @@ def latest_state(records: DataFrame, table_dir: str, checkpoint: str, trigger="a
     )
 
     def log(batch: DataFrame, epoch_id: int) -> None:
-        _log_changes(batch, table_dir, epoch_id)
+        _log_changes(batch, f"{table_dir}/{CHANGES}", epoch_id)
 
     return _writer(latest, checkpoint, trigger, "update").foreachBatch(log).start()
 
 
+def _resolve_latest(log: DataFrame) -> DataFrame:
+    return latest_per_key(log, ["icao24"])
+
+
 def read_latest_states(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table of latest states: per aircraft, its most recently logged row."""
-    return latest_per_key(read_epochs(spark, table_dir, LATEST_SCHEMA, with_epoch=True), ["icao24"])
+    return _resolve_latest(read_changelog(spark, table_dir, LATEST_SCHEMA))
+
+
+def compact_latest_states(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold the latest-state changelog into a compacted base (safe while the stream runs)."""
+    return compact_changelog(spark, table_dir, LATEST_SCHEMA, _resolve_latest)
 
 
 # ---------------------------------------------------------------- routing late and malformed

@@ -208,14 +208,14 @@ def test_session_log_resolves_merged_sessions(spark):
     """Made-up changelog: epoch 3 merged the sessions logged in epochs 1 and 2."""
     from airspace.sources.keyed import write_epoch
 
-    base = fresh() + "/log"
+    base = fresh() + "/sessions"
     rows = {
         1: [("a", 100, 200, 2), ("a", 20000, 20000, 1), ("b", 0, 0, 1)],
         2: [("a", 5000, 5100, 2)],
         3: [("a", 0, 10000, 9)],
     }
     for epoch, rs in rows.items():
-        write_epoch(spark.createDataFrame(rs, jobs.SESSION_SCHEMA), base, epoch)
+        write_epoch(spark.createDataFrame(rs, jobs.SESSION_SCHEMA), f"{base}/changes", epoch)
     got = jobs.read_sessions(spark, base).collect()
     assert_same_bag(got, [("a", 0, 10000, 9), ("a", 20000, 20000, 1), ("b", 0, 0, 1)], "sessions log")
 
@@ -233,3 +233,38 @@ def test_analysis_restart_without_new_input_publishes_nothing(spark):
     start(read_topic_files(spark, f"{base}/source/*", streaming=True), base).awaitTermination()
     assert numbered_children(spark, f"{base}/results", "epoch") == before
     assert jobs.read_results(spark, f"{base}/results").count() == rows
+
+
+
+def test_compaction_keeps_results(spark):
+    """Compacting between two runs changes nothing a reader sees."""
+    folder = tables_dir(SCALE)
+    base = fresh()
+    first, second = halves(spark, folder)
+    land(spark, folder, "snapshot_messages", f"{base}/source/a", first)
+    src = lambda: read_topic_files(spark, f"{base}/source/*", streaming=True)
+    jobs.session_tracks(src(), f"{base}/s", f"{base}/ck1").awaitTermination()
+    jobs.windowed_box_counts(src(), f"{base}/w", f"{base}/ck2").awaitTermination()
+    jobs.latest_state(src(), f"{base}/l", f"{base}/ck3").awaitTermination()
+    before = (
+        sorted(tuple(r) for r in jobs.read_sessions(spark, f"{base}/s").collect()),
+        sorted(tuple(r) for r in jobs.read_window_counts(spark, f"{base}/w").collect()),
+        sorted(tuple(r) for r in jobs.read_latest_states(spark, f"{base}/l").collect()),
+    )
+    assert jobs.compact_sessions(spark, f"{base}/s") is not None
+    assert jobs.compact_window_counts(spark, f"{base}/w") is not None
+    assert jobs.compact_latest_states(spark, f"{base}/l") is not None
+    after = (
+        sorted(tuple(r) for r in jobs.read_sessions(spark, f"{base}/s").collect()),
+        sorted(tuple(r) for r in jobs.read_window_counts(spark, f"{base}/w").collect()),
+        sorted(tuple(r) for r in jobs.read_latest_states(spark, f"{base}/l").collect()),
+    )
+    assert before == after
+    land(spark, folder, "snapshot_messages", f"{base}/source/b", second)
+    jobs.session_tracks(src(), f"{base}/s", f"{base}/ck1").awaitTermination()
+    full = fresh()
+    land(spark, folder, "snapshot_messages", f"{full}/source")
+    jobs.session_tracks(read_topic_files(spark, f"{full}/source", streaming=True), f"{full}/s", f"{full}/ck").awaitTermination()
+    assert sorted(tuple(r) for r in jobs.read_sessions(spark, f"{base}/s").collect()) == sorted(
+        tuple(r) for r in jobs.read_sessions(spark, f"{full}/s").collect()
+    )

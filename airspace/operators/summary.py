@@ -122,23 +122,47 @@ def callsign_project(snapshots: DataFrame, box: Box = FRANCE, keys: Sequence[str
     ).select(*keys, F.col("box_pos").cast("int").alias("box_pos"), "callsign")
 
 
+def box_stats(states: Column, box: Box) -> Column:
+    """In one pass over the list: the number of states inside ``box`` and the fastest moving one
+    among them (a later state replaces the leader only when strictly faster, so the first wins
+    a tie). Returns ``struct(flight_count, fastest_velocity, fastest_callsign)``."""
+    zero = F.struct(
+        F.lit(0).cast("long").alias("flight_count"),
+        F.lit(None).cast("double").alias("fastest_velocity"),
+        F.lit(None).cast("string").alias("fastest_callsign"),
+    )
+
+    def step(acc: Column, s: Column) -> Column:
+        inside = box.contains(s["latitude"], s["longitude"])
+        v = s["velocity"]
+        lead = inside & v.isNotNull() & ~F.isnan(v) & (v > 0) & (
+            acc["fastest_velocity"].isNull() | (v > acc["fastest_velocity"])
+        )
+        return F.struct(
+            (acc["flight_count"] + inside.cast("long")).alias("flight_count"),
+            F.when(lead, v).otherwise(acc["fastest_velocity"]).alias("fastest_velocity"),
+            F.when(lead, s["callsign"]).otherwise(acc["fastest_callsign"]).alias("fastest_callsign"),
+        )
+
+    return F.aggregate(states, zero, step)
+
+
 def per_box(snapshots: DataFrame, boxes: Sequence[Box], keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """One row per well-formed snapshot and box: in-box count and fastest in-box aircraft.
 
-    The boxes are a small, size-checked list turned into expressions, so every snapshot is read
-    once and no join is needed.
+    The boxes are a small, size-checked list turned into expressions (one fold over the state
+    list per box), so every snapshot is read once and no join is needed.
     """
     keys = list(keys)
     entries = []
     for box in boxes:
-        flights = box_flights(F.col("states"), box)
-        top = fastest(flights)
+        st = box_stats(F.col("states"), box)
         entries.append(
             F.struct(
                 F.lit(box.name).alias("geofence"),
-                F.size(flights).cast("long").alias("flight_count"),
-                top["callsign"].alias("fastest_callsign"),
-                top["velocity"].alias("fastest_velocity"),
+                st["flight_count"].alias("flight_count"),
+                st["fastest_callsign"].alias("fastest_callsign"),
+                st["fastest_velocity"].alias("fastest_velocity"),
             )
         )
     return snapshots.where(~F.col("is_malformed")).select(*keys, F.inline(F.array(*entries)))

@@ -40,12 +40,19 @@ def _candidates(states: Column) -> Column:
 
 
 def fastest(states: Column) -> Column:
-    """The fastest moving state as ``struct(velocity, neg_pos, pos, callsign)``; the first wins a tie.
+    """The fastest moving state as ``struct(velocity, callsign)``, both null when none moves.
 
-    Null when no state moves. Ordering the struct by velocity and then by negated position makes
-    ``array_max`` pick the earliest of equally fast states.
+    One fold over the list; a later state replaces the leader only when strictly faster, so the
+    earliest of equally fast states wins.
     """
-    return F.array_max(_candidates(states))
+    zero = F.struct(F.lit(None).cast("double").alias("velocity"), F.lit(None).cast("string").alias("callsign"))
+
+    def step(acc: Column, s: Column) -> Column:
+        v = s["velocity"]
+        lead = v.isNotNull() & ~F.isnan(v) & (v > 0) & (acc["velocity"].isNull() | (v > acc["velocity"]))
+        return F.when(lead, F.struct(v.alias("velocity"), s["callsign"].alias("callsign"))).otherwise(acc)
+
+    return F.aggregate(states, zero, step)
 
 
 def fastest_ranked(states: Column, k: int) -> Column:

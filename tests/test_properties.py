@@ -59,3 +59,33 @@ def test_box_membership_matches_direct_check(spark):
         for b in boxes:
             expected = _inside(b, r.lat, r.lon)
             assert r[b.name] == expected, (b.name, r.lat, r.lon)
+
+
+def test_result_encode_then_monitor_round_trip(spark):
+    from airspace.operators import results
+
+    folder = tables_dir("sf0.01")
+    summ = summary.summarise(decode.decode_snapshots(spark.read.parquet(f"{folder}/snapshot_messages.parquet")))
+    encoded = summ.select(
+        "topic", "partition", "offset", "flight_count", "fastest_callsign",
+        F.to_json(F.get(F.col("flights"), 0)).alias("first_json"),
+        results.encode_result(F.col("flights"), F.col("flight_count"), F.col("fastest_callsign")).alias("value"),
+    )
+    report = results.monitor_report(encoded).join(
+        encoded.select("topic", "partition", "offset", F.col("flight_count").alias("n"), "fastest_callsign", "first_json"),
+        on=["topic", "partition", "offset"],
+    ).collect()
+    assert report
+    for r in report:
+        assert not r.is_malformed
+        assert r.flight_count == r.n
+        assert r.fastest == ("null" if r.fastest_callsign is None else r.fastest_callsign.replace(" ", ""))
+        assert r.first_flight == r.first_json
+
+
+def test_region_fastest_never_exceeds_global(spark):
+    folder = tables_dir("sf0.01")
+    snaps = decode.decode_snapshots(spark.read.parquet(f"{folder}/snapshot_messages.parquet"))
+    glob = summary.summarise(snaps).select("offset", F.col("fastest_velocity").alias("g"))
+    reg = summary.fastest_in_region(snaps).select("offset", F.col("fastest_velocity").alias("r"))
+    assert reg.join(glob, "offset").where(F.col("r") > F.col("g")).count() == 0

@@ -101,3 +101,23 @@ def write_topic(
         return w.start()
     records.write.format("kafka").options(**opts).save()
     return None
+
+
+def write_topic_files(records: DataFrame, path: str, topic: str, key: str = MESSAGE_KEY) -> None:
+    """Append ``value`` rows as topic records to a Parquet folder that stands in for a topic.
+
+    Rows get the record columns of the Kafka source: the constant key, the value as bytes, the
+    topic name, and the source coordinates when ``records`` carries ``partition``/``offset``
+    (else null). Readers use ``read_topic_files``.
+    """
+    cols = set(records.columns)
+    out = records.select(
+        F.lit(key).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        (F.col("partition") if "partition" in cols else F.lit(None)).cast("int").alias("partition"),
+        (F.col("offset") if "offset" in cols else F.lit(None)).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    out.write.mode("append").parquet(path)

@@ -79,27 +79,36 @@ def summarise(snapshots: DataFrame, box: Box = FRANCE, keys: Sequence[str] = MES
     keeps the in-box states for encoders and archives.
     """
     keys = list(keys)
-    flights = box_flights(F.col("states"), box)
-    top = fastest(F.col("states"))
-    return snapshots.where(~F.col("is_malformed")).select(
+    # The in-box list and the fold are computed once here; the next projection only reads them
+    # (Catalyst does not inline a non-trivial expression that is used more than once).
+    staged = snapshots.where(~F.col("is_malformed")).select(
+        *keys,
+        "broker_ts",
+        "snapshot_ts",
+        box_flights(F.col("states"), box).alias("flights"),
+        fastest(F.col("states")).alias("top"),
+    )
+    return staged.select(
         *keys,
         "broker_ts",
         "snapshot_ts",
-        flights.alias("flights"),
-        F.size(flights).cast("long").alias("flight_count"),
-        top["callsign"].alias("fastest_callsign"),
-        top["velocity"].alias("fastest_velocity"),
-        F.get(flights, 0)["callsign"].alias("first_flight_callsign"),
+        "flights",
+        F.size("flights").cast("long").alias("flight_count"),
+        F.col("top.callsign").alias("fastest_callsign"),
+        F.col("top.velocity").alias("fastest_velocity"),
+        F.get(F.col("flights"), 0)["callsign"].alias("first_flight_callsign"),
     )
 
 
 def fastest_in_region(snapshots: DataFrame, box: Box = FRANCE, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """The fastest moving aircraft among those inside ``box``; null when none moves there."""
-    top = fastest(box_flights(F.col("states"), box))
-    return snapshots.where(~F.col("is_malformed")).select(
+    staged = snapshots.where(~F.col("is_malformed")).select(
+        *keys, box_stats(F.col("states"), box).alias("st")
+    )
+    return staged.select(
         *keys,
-        top["callsign"].alias("fastest_callsign"),
-        top["velocity"].alias("fastest_velocity"),
+        F.col("st.fastest.callsign").alias("fastest_callsign"),
+        F.col("st.fastest.velocity").alias("fastest_velocity"),
     )
 
 
@@ -130,46 +139,64 @@ def callsign_project(snapshots: DataFrame, box: Box = FRANCE, keys: Sequence[str
 
 
 def box_stats(states: Column, box: Box) -> Column:
-    """In one pass over the list: the number of states inside ``box`` and the fastest moving one
-    among them (a later state replaces the leader only when strictly faster, so the first wins
-    a tie). Returns ``struct(flight_count, fastest_velocity, fastest_callsign)``."""
-    zero = F.struct(
-        F.lit(0).cast("long").alias("flight_count"),
-        F.lit(None).cast("double").alias("fastest_velocity"),
-        F.lit(None).cast("string").alias("fastest_callsign"),
-    )
+    """The number of states inside ``box`` and the fastest moving one among them, as
+    ``struct(flight_count, fastest: struct(velocity, callsign))``.
+
+    The count filters the list; the fastest is one fold that only allocates when the leader
+    changes (a later state must be strictly faster, so the first wins a tie).
+    """
+    zero = F.struct(F.lit(None).cast("double").alias("velocity"), F.lit(None).cast("string").alias("callsign"))
 
     def step(acc: Column, s: Column) -> Column:
-        inside = box.contains(s["latitude"], s["longitude"])
         v = s["velocity"]
-        lead = inside & v.isNotNull() & ~F.isnan(v) & (v > 0) & (
-            acc["fastest_velocity"].isNull() | (v > acc["fastest_velocity"])
-        )
-        return F.struct(
-            (acc["flight_count"] + inside.cast("long")).alias("flight_count"),
-            F.when(lead, v).otherwise(acc["fastest_velocity"]).alias("fastest_velocity"),
-            F.when(lead, s["callsign"]).otherwise(acc["fastest_callsign"]).alias("fastest_callsign"),
+        lead = (
+            box.contains(s["latitude"], s["longitude"])
+            & v.isNotNull()
+            & ~F.isnan(v)
+            & (v > 0)
+            & (acc["velocity"].isNull() | (v > acc["velocity"]))
         )
+        return F.when(lead, F.struct(v.alias("velocity"), s["callsign"].alias("callsign"))).otherwise(acc)
 
-    return F.aggregate(states, zero, step)
+    return F.struct(
+        F.size(box_flights(states, box)).cast("long").alias("flight_count"),
+        F.aggregate(states, zero, step).alias("fastest"),
+    )
 
 
-def per_box(snapshots: DataFrame, boxes: Sequence[Box], keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+def per_box(
+    snapshots: DataFrame, boxes: Sequence[Box], keys: Sequence[str] = MESSAGE_KEYS, with_fastest: bool = True
+) -> DataFrame:
     """One row per well-formed snapshot and box: in-box count and fastest in-box aircraft.
 
     The boxes are a small, size-checked list turned into expressions (one fold over the state
-    list per box), so every snapshot is read once and no join is needed.
+    list per box), so every snapshot is read once and no join is needed. Without
+    ``with_fastest`` only the counts are computed.
     """
     keys = list(keys)
-    entries = []
-    for box in boxes:
-        st = box_stats(F.col("states"), box)
-        entries.append(
-            F.struct(
-                F.lit(box.name).alias("geofence"),
-                st["flight_count"].alias("flight_count"),
-                st["fastest_callsign"].alias("fastest_callsign"),
-                st["fastest_velocity"].alias("fastest_velocity"),
-            )
+    # Each box's statistics are computed once in this projection; the generator below only
+    # reads their fields.
+    def stat(box: Box) -> Column:
+        if with_fastest:
+            return box_stats(F.col("states"), box)
+        return F.struct(F.size(box_flights(F.col("states"), box)).cast("long").alias("flight_count"))
+
+    stats = snapshots.where(~F.col("is_malformed")).select(
+        *keys, *[stat(box).alias(f"_box{i}") for i, box in enumerate(boxes)]
+    )
+    entries = [
+        F.struct(
+            F.lit(box.name).alias("geofence"),
+            F.col(f"_box{i}.flight_count").alias("flight_count"),
+            *(
+                [
+                    F.col(f"_box{i}.fastest.callsign").alias("fastest_callsign"),
+                    F.col(f"_box{i}.fastest.velocity").alias("fastest_velocity"),
+                ]
+                if with_fastest
+                else []
+            ),
         )
-    return snapshots.where(~F.col("is_malformed")).select(*keys, F.inline(F.array(*entries)))
+        for i, box in enumerate(boxes)
+    ]
+    return stats.select(*keys, F.inline(F.array(*entries)))

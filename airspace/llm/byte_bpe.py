@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -225,6 +226,9 @@ def decode_bpe(ids: Column | str, vocabulary: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         codec = _codec(vocabulary, SPLIT_PATTERN)
-        return pa.array([codec.decode([i for i in x.as_py() or [] if i is not None]) for x in lists], pa.binary())
+        if lists.values.null_count:
+            lists = pa.array([[i for i in x or [] if i is not None] for x in lists.to_pylist()], lists.type)
+        flat, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.binary())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)

@@ -9,11 +9,23 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspace.llm import byte_bpe, exact_dedup
-from airspace.sources.tables import read_table
+from airspace.llm import (
+    byte_bpe,
+    exact_dedup,
+    language_id,
+    license_scan,
+    mixing,
+    quality,
+    token_files,
+    top_k_search,
+)
+from airspace.sources.tables import read_table, run_dir
+
+#: Pattern of a word in corpus statistics.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -42,3 +54,82 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("text_digest")).alias("text_sha256")
     )
+
+
+def _fold(doc_id: str, folds: int) -> Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def learn_quality_labels(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality model of the documents' labels, one fold in three held out."""
+    taught = labels.where(_fold("doc_id", 3) != 1).select("doc_id", (F.col("quality") == 1).alias("good"))
+    return quality.learn_quality(docs.where(_fold("doc_id", 3) != 1), taught)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the quality of every document; a third of the labels is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = learn_quality_labels(docs, read_table(spark, tables_dir, "labels"))
+    return docs.select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), quality.quality_score("text", model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence statements of every document, with the places of the phrases always reported."""
+    found = license_scan.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrase_starts").cast("long").alias("n_base"),
+        F.array_min("phrase_starts").cast("long").alias("first_word"),
+        F.array_max("phrase_starts").cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.col("confidence").alias("score"),
+    )
+
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Number of words of every document."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", size.alias("size"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes."""
+    sizes = document_sizes(read_table(spark, tables_dir, "documents"))
+    return mixing.mix_sources(sizes).groupBy("doc_id").agg(
+        F.first("size").alias("size"),
+        F.first("source_size").alias("source_size"),
+        F.first("target").alias("target"),
+        F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken"),
+    )
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to token files and read back where each one lies."""
+    folder = run_dir(spark, "token_files")
+    definition = tokenizer_file("word_bpe_49k.json").read_text()
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    token_files.write_token_files(docs, folder, definition, end_id=1)
+    return token_files.read_token_files(spark, folder, with_ids=False)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best partners of every twentieth vector, components in 64ths."""
+    component = lambda x: x.cast("double")
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & usable).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(component(x) * 64)).alias("vector")
+    )
+    return top_k_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language; a fifth of the labels is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    counts = language_id.learn_languages(docs.where(_fold("doc_id", 5) != 0))
+    return docs.select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), language_id.identify_language("text", counts).alias("found")
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))

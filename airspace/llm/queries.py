@@ -18,7 +18,9 @@ from airspace.llm import (
     language_id,
     license_scan,
     mixing,
+    near_dedup,
     quality,
+    substring_dedup,
     token_files,
     top_k_search,
 )
@@ -90,6 +92,17 @@ def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_dedup.label_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    left = substring_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Number of words of every document."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")

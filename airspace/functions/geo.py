@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Row
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Mean Earth radius in metres, used for great-circle distances.
@@ -52,19 +52,23 @@ class Box:
         lon_in = (west | east) if self.lon_min > self.lon_max else (west & east)
         return _coord_ok(lat) & _coord_ok(lon) & lat_in & lon_in
 
-    @staticmethod
-    def from_row(row: Row) -> "Box":
-        return Box(
-            name=row["name"],
-            lat_min=float(row["lat_min"]),
-            lat_max=float(row["lat_max"]),
-            lon_min=float(row["lon_min"]),
-            lon_max=float(row["lon_max"]),
-            lat_min_closed=bool(row["lat_min_closed"]),
-            lat_max_closed=bool(row["lat_max_closed"]),
-            lon_min_closed=bool(row["lon_min_closed"]),
-            lon_max_closed=bool(row["lon_max_closed"]),
-        )
+
+@dataclass(frozen=True)
+class StoredBox:
+    """A box whose limits are the fields of a struct column, by the same rules as ``Box``."""
+
+    row: Column
+
+    def contains(self, lat: Column, lon: Column) -> Column:
+        def above(c: Column, edge: str) -> Column:
+            return (c > self.row[edge]) | ((c == self.row[edge]) & self.row[f"{edge}_closed"])
+
+        def below(c: Column, edge: str) -> Column:
+            return (c < self.row[edge]) | ((c == self.row[edge]) & self.row[f"{edge}_closed"])
+
+        west, east = above(lon, "lon_min"), below(lon, "lon_max")
+        lon_in = F.when(self.row["lon_min"] > self.row["lon_max"], west | east).otherwise(west & east)
+        return _coord_ok(lat) & _coord_ok(lon) & above(lat, "lat_min") & below(lat, "lat_max") & lon_in
 
 
 # The analysis box over mainland France: latitude 42.859..51.019025 (both edges in),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,12 +109,15 @@ def merge_into_archive(spark: SparkSession, new_rows: DataFrame, path: str) -> D
     """Merge new rows into the archive table at ``path`` by ``row_key``; safe to rerun.
 
     The merged table is checkpointed before it replaces the old files, since it is computed from
-    them.
+    them. Only a path that does not exist counts as an empty archive; any other error leaves the table
+    as it is.
     """
     ensure_checkpoint_dir(spark)
     try:
         existing = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = spark.createDataFrame([], "row_key STRING, names STRING, number STRING, highest STRING")
     merged = merge_archive(existing, new_rows).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)

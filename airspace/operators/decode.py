@@ -33,8 +33,11 @@ def _envelope(fields: Sequence[str]) -> T.StructType:
         [
             T.StructField("timestamp", T.StringType(), True),
             T.StructField("states", _text_type(fields), True),
+            T.StructField("end", T.BooleanType(), True),
         ]
     )
+
+
 _STATES_AS_TEXT = T.StructType([T.StructField("states", T.StringType(), True)])
 
 
@@ -76,19 +79,10 @@ def _typed_state(s: Column, wanted: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Spread a small, under-partitioned batch of messages over all cores before parsing.
-
-    Parsing is the costly step and a table of a few large messages may arrive as one split.
-    Inputs that already have at least one partition per core (any sizeable table, any topic
-    with enough partitions) are left untouched, so large inputs never pay for a shuffle.
-    """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores)
+def parse_state(text: Column) -> Column:
+    """One state's JSON object as a typed struct, read by the same rules as a snapshot's states."""
+    raw = F.from_json(text, _text_type(STATE_FIELD_NAMES).elementType)
+    return F.when(raw.isNotNull(), _typed_state(raw, STATE_FIELD_NAMES))
 
 
 def decode_snapshots(
@@ -103,7 +97,7 @@ def decode_snapshots(
     ``is_malformed``, ``states_as_text``, ``state_count``, ``states`` (array of typed states,
     null when malformed) and ``raw_value`` (the text, only when malformed).
 
-    A value is malformed when it is not a JSON object, lacks ``states``, has ``states`` null, has
+    A value is malformed when it is not one JSON object and nothing else, lacks ``states``, has ``states`` null, has
     ``states`` that is neither a JSON array nor a string holding one (a lone object is malformed),
     or has any element that is not an object (null included). Keys beyond the fifteen state
     fields are ignored. ``extra`` names input columns to carry along (``"text"`` carries the
@@ -114,7 +108,6 @@ def decode_snapshots(
     text_type = _text_type(fields)
     keys = list(keys)
     carried = [c for c in extra if c != "text"]
-    messages = spread(messages)
     broker = F.col("timestamp") if "timestamp" in messages.columns else F.lit(None).cast("timestamp")
     base = messages.select(
         *keys, *carried, broker.alias("broker_ts"), F.col("value").cast("string").alias("text")
@@ -124,23 +117,26 @@ def decode_snapshots(
         base,
         [*keys, *carried, "broker_ts"],
         text=F.col("text"),
-        env=F.from_json("text", _envelope(fields)),
+        # Text after the object would go unnoticed, so the object is read as the first of two.
+        env=F.from_json(F.concat(F.lit("["), "text", F.lit(',{"end":true}]')), T.ArrayType(_envelope(fields))),
     )
 
-    is_object = F.coalesce(F.col("text").rlike(r"^\s*\{"), F.lit(False))
-    direct = F.col("env.states")
+    alone = (F.size("env") == 2) & F.get("env", F.lit(1))["end"]
+    is_object = F.coalesce(F.col("text").rlike(r"^\s*\{") & alone, F.lit(False))
+    direct = F.get("env", F.lit(0))["states"]
     # Only values whose states did not parse as a list get the second, text-held reading.
     held = F.when(direct.isNull() & is_object, F.from_json("text", _STATES_AS_TEXT)["states"])
     first = _barrier(
         parsed,
         [*keys, *carried, "broker_ts"],
         text=F.col("text"),
-        ts_text=F.col("env.timestamp"),
+        ts_text=F.get("env", F.lit(0))["timestamp"],
         is_object=is_object,
         direct=direct,
         held=held,
     )
-    nested = F.when(F.col("held").rlike(r"^\s*\["), F.from_json("held", text_type))
+    lists = F.from_json(F.concat(F.lit("["), "held", F.lit(",[]]")), T.ArrayType(text_type))
+    nested = F.when(F.col("held").rlike(r"^\s*\["), lists)
     staged = _barrier(
         first,
         [*keys, *carried, "broker_ts"],
@@ -151,7 +147,7 @@ def decode_snapshots(
         nested=nested,
     )
 
-    raw_states = F.coalesce(F.col("direct"), F.col("nested"))
+    raw_states = F.coalesce(F.col("direct"), F.when(F.size("nested") == 2, F.get("nested", F.lit(0))))
     malformed = (
         ~F.col("is_object")
         | raw_states.isNull()

@@ -19,9 +19,11 @@ SEED = 7
 # Hours of occupancy to forecast after the last observed hour.
 FORECAST_HOURS = 24
 # A speed is anomalous when its modified z-score, 0.6745 x |v - median| / MAD, exceeds 3.5
-# (the usual robust rule), given at least this many valid speeds for the aircraft.
+# (the usual robust rule). With fewer valid speeds than this an aircraft has no usual speed of its own.
 OUTLIER_SCORE = 3.5
 MIN_PROFILE_STATES = 5
+# Parts into which the states of one address are dealt.
+SALTS = 32
 
 
 def _utc_hour(ts: str) -> F.Column:
@@ -99,24 +101,35 @@ def velocity_outliers(states: DataFrame) -> DataFrame:
     """Every valid speed scored against its aircraft's usual speed, anomalous ones flagged.
 
     Each aircraft's profile is the median and median absolute deviation of its valid speeds
-    (quantile sketches, merged map-side); states are then scored against their profile. The
-    profile join may meet one very common address, which adaptive execution splits across
-    tasks. Returns ``snapshot_id, pos, icao24, velocity, median_velocity, mad, score,
-    is_outlier`` for states of aircraft with a profile.
+    (quantile sketches, merged map-side). Aircraft with few speeds, and states without an address, are
+    held against the profile of the whole fleet. States meet their profile by address and salt, so
+    a very common address is spread over many tasks. Returns ``snapshot_id, pos, icao24, velocity,
+    median_velocity, mad, score, is_outlier`` for every valid speed.
     """
     v = F.col("velocity")
-    # Read three times (median, deviations, scoring): written once instead of recomputed.
+    # Read several times (medians, deviations, scoring): written once instead of recomputed.
     d = materialize(
-        distinct_states(states).where(valid_velocity(v)).select("snapshot_id", "pos", "icao24", "velocity")
+        distinct_states(states.where(valid_velocity(v))).select("snapshot_id", "pos", "icao24", "velocity")
+        .withColumn("salt", F.pmod(F.xxhash64("snapshot_id", "pos"), F.lit(SALTS)))
     )
-    med = d.groupBy("icao24").agg(
-        F.percentile_approx("velocity", 0.5, 10_000).alias("median_velocity"),
-        F.count("*").alias("n"),
-    )
-    dev = d.join(med, on="icao24").withColumn("absdev", F.abs(v - F.col("median_velocity")))
-    mad = dev.groupBy("icao24").agg(F.percentile_approx("absdev", 0.5, 10_000).alias("mad"))
-    profile = med.join(mad, on="icao24").where(F.col("n") >= MIN_PROFILE_STATES)
-    scored = d.join(profile, on="icao24").withColumn(
+
+    def with_profile(profile: DataFrame) -> DataFrame:
+        salted = profile.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<bigint>")))
+        return d.join(salted, ["icao24", "salt"], "left")
+
+    def middle(c: F.Column | str) -> F.Column:
+        return F.percentile_approx(c, 0.5, 10_000)
+
+    fleet_median = d.agg(middle("velocity")).first()[0]
+    fleet_mad = d.agg(middle(F.abs(v - F.lit(fleet_median)))).first()[0]
+    med = d.groupBy("icao24").agg(middle("velocity").alias("median_velocity"), F.count("*").alias("n"))
+    med = med.where(F.col("icao24").isNotNull() & (F.col("n") >= MIN_PROFILE_STATES)).drop("n")
+    mad = with_profile(med).groupBy("icao24").agg(middle(F.abs(v - F.col("median_velocity"))).alias("mad"))
+    profiled = with_profile(med.join(mad, on="icao24")).withColumns({
+        "median_velocity": F.coalesce("median_velocity", F.lit(fleet_median).cast("double")),
+        "mad": F.coalesce("mad", F.lit(fleet_mad).cast("double")),
+    })
+    scored = profiled.withColumn(
         "score",
         F.lit(0.6745) * F.abs(v - F.col("median_velocity")) / F.greatest(F.col("mad"), F.lit(0.5)),
     )

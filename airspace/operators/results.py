@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airspace.schema import MESSAGE_KEYS, STATE_TYPE
+from airspace.operators.decode import parse_state
+from airspace.schema import MESSAGE_KEYS
 
 # Literal separator between sections, as a regular expression for ``split``.
 _SECTION_SPLIT = r"\], \["
@@ -144,5 +145,5 @@ def result_flights(results: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> Da
         *keys,
         F.col("flight_index").cast("int").alias("flight_index"),
         "flight_text",
-        F.from_json("flight_text", STATE_TYPE).alias("state"),
+        parse_state(F.col("flight_text")).alias("state"),
     )

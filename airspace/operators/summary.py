@@ -11,16 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airspace.functions.geo import FRANCE, Box
+from airspace.functions.geo import FRANCE, Box, StoredBox
 from airspace.schema import MESSAGE_KEYS
 
 
-def in_box(box: Box):
+def in_box(box: Box | StoredBox):
     """A lambda for ``F.filter`` that keeps states inside ``box``."""
     return lambda s: box.contains(s["latitude"], s["longitude"])
 
 
-def box_flights(states: Column, box: Box = FRANCE) -> Column:
+def box_flights(states: Column, box: Box | StoredBox = FRANCE) -> Column:
     """The states inside ``box``, in list order; an aircraft listed twice appears twice."""
     return F.filter(states, in_box(box))
 
@@ -138,7 +138,7 @@ def callsign_project(snapshots: DataFrame, box: Box = FRANCE, keys: Sequence[str
     ).select(*keys, F.col("box_pos").cast("int").alias("box_pos"), "callsign")
 
 
-def box_stats(states: Column, box: Box) -> Column:
+def box_stats(states: Column, box: Box | StoredBox) -> Column:
     """The number of states inside ``box`` and the fastest moving one among them, as
     ``struct(flight_count, fastest: struct(velocity, callsign))``.
 
@@ -165,38 +165,31 @@ def box_stats(states: Column, box: Box) -> Column:
 
 
 def per_box(
-    snapshots: DataFrame, boxes: Sequence[Box], keys: Sequence[str] = MESSAGE_KEYS, with_fastest: bool = True
+    snapshots: DataFrame, boxes: DataFrame, keys: Sequence[str] = MESSAGE_KEYS, with_fastest: bool = True
 ) -> DataFrame:
     """One row per well-formed snapshot and box: in-box count and fastest in-box aircraft.
 
-    The boxes are a small, size-checked list turned into expressions (one fold over the state
-    list per box), so every snapshot is read once and no join is needed. Without
+    ``boxes`` has the columns of ``geofences``. The list is one array value that every snapshot is
+    held against, so the plan does not grow with it and no states are shuffled. Without
     ``with_fastest`` only the counts are computed.
     """
-    keys = list(keys)
-    # Each box's statistics are computed once in this projection; the generator below only
-    # reads their fields.
-    def stat(box: Box) -> Column:
-        if with_fastest:
-            return box_stats(F.col("states"), box)
-        return F.struct(F.size(box_flights(F.col("states"), box)).cast("long").alias("flight_count"))
-
-    stats = snapshots.where(~F.col("is_malformed")).select(
-        *keys, *[stat(box).alias(f"_box{i}") for i, box in enumerate(boxes)]
+    listed = boxes.agg(F.sort_array(F.collect_list(F.struct("name", *(c for c in boxes.columns if c != "name"))))).scalar()
+
+    def entry(row: Column) -> Column:
+        box = StoredBox(row)
+        if not with_fastest:
+            count = F.size(box_flights(F.col("states"), box)).cast("long")
+            return F.struct(row["name"].alias("geofence"), count.alias("flight_count"))
+        return F.struct(row["name"].alias("geofence"), box_stats(F.col("states"), box).alias("stats"))
+
+    held = snapshots.where(~F.col("is_malformed")).select(*keys, "states", listed.alias("boxes"))
+    found = held.select(*keys, F.inline(F.transform("boxes", entry)))
+    if not with_fastest:
+        return found
+    return found.select(
+        *keys,
+        "geofence",
+        "stats.flight_count",
+        F.col("stats.fastest.callsign").alias("fastest_callsign"),
+        F.col("stats.fastest.velocity").alias("fastest_velocity"),
     )
-    entries = [
-        F.struct(
-            F.lit(box.name).alias("geofence"),
-            F.col(f"_box{i}.flight_count").alias("flight_count"),
-            *(
-                [
-                    F.col(f"_box{i}.fastest.callsign").alias("fastest_callsign"),
-                    F.col(f"_box{i}.fastest.velocity").alias("fastest_velocity"),
-                ]
-                if with_fastest
-                else []
-            ),
-        )
-        for i, box in enumerate(boxes)
-    ]
-    return stats.select(*keys, F.inline(F.array(*entries)))

@@ -9,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspace.functions.geo import FRANCE, Box
+from airspace.functions.geo import FRANCE
 from airspace.operators import decode, summary
 from airspace.schema import MESSAGE_KEYS
 from airspace.sources.tables import read_table
 
-# Geofence lists are turned into per-row expressions; above this many boxes a spatial index
-# join would be needed instead.
-MAX_GEOFENCES = 1000
-
 
 def snapshots(spark: SparkSession, tables_dir: str, fields=decode.STATE_FIELD_NAMES) -> DataFrame:
     """Every snapshot message decoded, malformed ones flagged; ``fields`` are the state fields
@@ -25,14 +21,6 @@ def snapshots(spark: SparkSession, tables_dir: str, fields=decode.STATE_FIELD_NA
     return decode.decode_snapshots(read_table(spark, tables_dir, "snapshot_messages"), fields=fields)
 
 
-def load_geofences(spark: SparkSession, tables_dir: str) -> list[Box]:
-    """The named boxes, after checking that the list is small enough to inline."""
-    rows = read_table(spark, tables_dir, "geofences").limit(MAX_GEOFENCES + 1).collect()
-    if len(rows) > MAX_GEOFENCES:
-        raise ValueError(f"more than {MAX_GEOFENCES} geofences; inline evaluation is not sized for that")
-    return [Box.from_row(r) for r in sorted(rows, key=lambda r: r["name"])]
-
-
 def snapshot_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One validated row per message; malformed ones keep their raw text."""
     return snapshots(spark, tables_dir, decode.ADDRESS_FIELDS).select(
@@ -94,7 +82,7 @@ def fastest_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame
 
 def multi_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aircraft count in every named geofence for every message, zeros included."""
-    boxes = load_geofences(spark, tables_dir)
+    boxes = read_table(spark, tables_dir, "geofences")
     return summary.per_box(
         snapshots(spark, tables_dir, ("longitude", "latitude")), boxes, with_fastest=False
     ).select(*MESSAGE_KEYS, "geofence", "flight_count")
@@ -102,7 +90,7 @@ def multi_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_box_fastest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fastest aircraft inside each named geofence for every message."""
-    boxes = load_geofences(spark, tables_dir)
+    boxes = read_table(spark, tables_dir, "geofences")
     return summary.per_box(snapshots(spark, tables_dir, decode.SUMMARY_FIELDS), boxes).select(
         *MESSAGE_KEYS, "geofence", "fastest_callsign", "fastest_velocity"
     )

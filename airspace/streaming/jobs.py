@@ -34,7 +34,7 @@ from airspace.sources.keyed import (
     write_epoch,
 )
 from airspace.sources.tables import materialize
-from airspace.sources.topics import MESSAGE_KEY, RESULT_TOPIC, SNAPSHOT_TOPICS
+from airspace.sources.topics import MESSAGE_KEY, RESULT_TOPIC, SNAPSHOT_TOPICS, write_topic
 
 # Analysis micro-batch interval, in seconds.
 ANALYSIS_TRIGGER_S = 2
@@ -113,14 +113,7 @@ def snapshot_stream_analysis(
             out = result_records(batch, box)
             write_epoch(out, results_dir, epoch_id)
             if kafka_servers:
-                (
-                    out.select(F.col("out_key").alias("key"), "value")
-                    .write.format("kafka")
-                    .option("kafka.bootstrap.servers", kafka_servers)
-                    .option("topic", RESULT_TOPIC)
-                    .option("kafka.acks", "all")
-                    .save()
-                )
+                write_topic(out.select(F.col("out_key").alias("key"), "value"), kafka_servers, RESULT_TOPIC)
             bad = batch.where(F.col("is_malformed")).select(*MESSAGE_KEYS, "broker_ts", "raw_value")
             write_epoch(bad, quarantine_dir, epoch_id)
         finally:

@@ -12,10 +12,10 @@ def plan(df) -> str:
 
 def test_flagship_is_a_narrow_scan(spark):
     p = plan(messages.snapshot_summary(spark, tables_dir("sf0.01")))
-    assert "hashpartitioning" not in p
+    assert "Exchange" not in p
     assert "EvalPython" not in p and "ArrowEval" not in p
     # One parse of every value; text-held lists get one more parse each, only on those rows.
-    assert p.count("from_json(StructField(timestamp") == 1
+    assert p.count("from_json(ArrayType(StructType(StructField(timestamp") == 1
     assert p.count("from_json(StructField(states,StringType") == 1
 
 

@@ -87,7 +87,7 @@ def mix_sources(
     timed = copies.select(
         "doc_id", "source", "size", "source_size", "target", "repeat", "shuffle",
         F.when(F.col("target") > 0, middle / F.col("target")).otherwise(F.lit(0.0)).alias("finish"),
-    ).withColumn("slice", (F.least("finish", F.lit(2.0)) * SLICES / 2).cast("int"))
+    ).withColumn("slice", (F.col("finish") / (F.col("finish") + 1) * SLICES).cast("int"))  # late times, too, spread out
     spent = timed.groupBy("slice").agg(F.sum("size").alias("part")).select("slice", _sum_before("part").alias("base"))
     budget = targets.agg(F.sum("target").alias("budget"))
     mixed = _with_running_total(timed, "size", spent.join(budget), ["slice"], ["finish", "shuffle", "doc_id", "repeat"])

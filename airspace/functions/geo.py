@@ -104,7 +104,3 @@ def unit_xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     p, l = F.radians(lat), F.radians(lon)
     r = F.lit(EARTH_RADIUS_M)
     return r * F.cos(p) * F.cos(l), r * F.cos(p) * F.sin(l), r * F.sin(p)
-
-
-def degrees_per_metre_lat() -> float:
-    return 180.0 / (math.pi * EARTH_RADIUS_M)

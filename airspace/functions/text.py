@@ -22,8 +22,3 @@ def normalise_callsign(c: Column) -> Column:
 def normalise_country(c: Column) -> Column:
     """Trimmed at both ends and lower-cased, accents kept."""
     return F.lower(strip_ws(c))
-
-
-def trim_spaces(c: Column) -> Column:
-    """Remove spaces (only the space character) at both ends."""
-    return F.trim(c)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspace.schema import ARCHIVE_COLUMNS, MESSAGE_KEYS
-from airspace.sources.tables import ensure_checkpoint_dir
+from airspace.sources.keyed import KeyedTable, numbered_children
 
 
 def names_text(callsigns: Column) -> Column:
@@ -100,25 +100,40 @@ def merge_archive(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def append_archive(rows: DataFrame, path: str) -> None:
-    """Append rows to the archive table, creating it if absent and never overwriting it."""
-    rows.select(*ARCHIVE_COLUMNS).write.mode("append").parquet(path)
+_SCHEMA = "row_key STRING, names STRING, number STRING, highest STRING"
 
 
-def merge_into_archive(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
-    """Merge new rows into the archive table at ``path`` by ``row_key``; safe to rerun.
+def _table(path: str) -> KeyedTable:
+    return KeyedTable(path, _SCHEMA, ["row_key"])
 
-    The merged table is checkpointed before it replaces the old files, since it is computed from
-    them. Only a path that does not exist counts as an empty archive; any other error leaves the table
-    as it is.
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive table at ``path``, empty if there is none yet.
+
+    Until the first merge its files lie in the folder itself, then in one folder per version.
     """
-    ensure_checkpoint_dir(spark)
+    if numbered_children(spark, path, "version"):
+        return _table(path).current(spark)
     try:
-        existing = spark.read.parquet(path)
+        return spark.read.schema(_SCHEMA).parquet(f"{path}/*.parquet")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        existing = spark.createDataFrame([], "row_key STRING, names STRING, number STRING, highest STRING")
-    merged = merge_archive(existing, new_rows).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], _SCHEMA)
+
+
+def append_archive(rows: DataFrame, path: str) -> None:
+    """Append rows to the archive table, creating it if absent and never overwriting it."""
+    versions = numbered_children(rows.sparkSession, path, "version")
+    rows.select(*ARCHIVE_COLUMNS).write.mode("append").parquet(f"{path}/version={versions[-1]}" if versions else path)
+
+
+def merge_into_archive(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
+    """Merge new rows into the archive table at ``path`` by ``row_key``; safe to rerun.
+
+    The merged table becomes a new version beside the old one, which readers use until the new one is
+    complete. So neither a damaged file nor a crash while writing costs any rows. One job writes at a time.
+    """
+    version = max(numbered_children(spark, path, "version"), default=0) + 1
+    _table(path).commit(spark, merge_archive(read_archive(spark, path), new_rows), version)
+    return read_archive(spark, path)

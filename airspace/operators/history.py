@@ -38,10 +38,6 @@ DAY_S = 86400
 BUCKET = "bucket"
 
 
-def hour_bucket(ts: Column | str = "snapshot_ts") -> Column:
-    return F.floor(F.col(ts) / HOUR_S) if isinstance(ts, str) else F.floor(ts / HOUR_S)
-
-
 def day_bucket(ts: Column | str = "snapshot_ts") -> Column:
     return F.floor(F.col(ts) / DAY_S) if isinstance(ts, str) else F.floor(ts / DAY_S)
 
@@ -348,7 +344,7 @@ def position_source_mix(states: DataFrame) -> DataFrame:
 
 
 def receiver_coverage(states: DataFrame) -> DataFrame:
-    d = distinct_states(states).where(F.col("serials").isNotNull())
+    d = distinct_states(states.where(F.col("serials").isNotNull()))
     ids = d.select("icao24", F.explode(F.array_distinct("serials")).alias("receiver_id")).where(
         F.col("receiver_id").isNotNull()
     )
@@ -359,7 +355,7 @@ def receiver_coverage(states: DataFrame) -> DataFrame:
 
 
 def grid_density_hourly(states: DataFrame) -> DataFrame:
-    d = distinct_states(states).where(positioned_col())
+    d = distinct_states(states.where(positioned_col()))
     return d.groupBy(
         utc_hour_start(F.col("snapshot_ts")).alias("hour_start"),
         F.floor("latitude").cast("int").alias("cell_lat"),
@@ -381,7 +377,7 @@ def altitude_band_counts(states: DataFrame, band_m: int = 1000) -> DataFrame:
 
 def speed_histogram(states: DataFrame, width: int = 25) -> DataFrame:
     v = F.col("velocity")
-    d = distinct_states(states).where(valid_velocity(v))
+    d = distinct_states(states.where(valid_velocity(v)))
     return d.groupBy((F.floor(v / width) * width).cast("long").alias("bucket_start")).agg(
         F.count("*").cast("long").alias("states")
     )
@@ -492,7 +488,7 @@ def write_day_partitions(compacted: DataFrame, path: str) -> None:
     Rerunning over the same history rewrites each day's partition instead of adding to it.
     """
     (
-        compacted.repartition("day")
+        compacted.hint("rebalance", F.col("day"))  # splits a large day over several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

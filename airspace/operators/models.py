@@ -38,7 +38,7 @@ def traffic_hotspots(states: DataFrame, k: int = HOTSPOTS) -> DataFrame:
     180th meridian and near the poles; the centre is the normalised mean vector. Returns one
     row per hot spot: ``hotspot``, ``center_lat``, ``center_lon``, ``states``, ``aircraft``.
     """
-    pts = distinct_states(states).where(positioned_col())
+    pts = distinct_states(states.where(positioned_col()))
     x, y, z = unit_xyz(F.col("latitude"), F.col("longitude"))
     feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(
         pts.select("icao24", (x / 6371008.8).alias("x"), (y / 6371008.8).alias("y"), (z / 6371008.8).alias("z"))

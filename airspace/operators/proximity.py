@@ -40,7 +40,7 @@ def close_approach_pairs(
     vertical_m: float = VERTICAL_LIMIT_M,
 ) -> DataFrame:
     """Pairs (pos_a < pos_b) of distinct aircraft in one snapshot closer than both limits."""
-    cand = distinct_states(states).where(positioned_col() & finite(F.col("baroAltitude")))
+    cand = distinct_states(states.where(positioned_col() & finite(F.col("baroAltitude"))))
     x, y, z = unit_xyz(F.col("latitude"), F.col("longitude"))
     c, a = horizontal_m * CELL_FACTOR, vertical_m * CELL_FACTOR
     axes = [(x, c, horizontal_m), (y, c, horizontal_m), (z, c, horizontal_m), (F.col("baroAltitude"), a, vertical_m)]

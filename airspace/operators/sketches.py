@@ -31,7 +31,7 @@ def approx_distinct_aircraft_daily(states: DataFrame) -> DataFrame:
 def approx_velocity_quantiles(states: DataFrame) -> DataFrame:
     """Daily median, 90th and 99th percentile of valid ground speed from a quantile sketch."""
     v = F.col("velocity")
-    d = distinct_states(states).where(valid_velocity(v))
+    d = distinct_states(states.where(valid_velocity(v)))
     q = F.percentile_approx(v, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     per = d.groupBy(utc_day(F.col("snapshot_ts")).alias("day")).agg(q.alias("q"))
     return per.select("day", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))

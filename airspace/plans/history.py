@@ -6,10 +6,13 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airspace.operators import history as h
 from airspace.operators import models, proximity, sketches
-from airspace.sources.tables import read_table
+from airspace.sources.keyed import KeyedTable
+from airspace.sources.tables import read_table, run_dir
+from airspace.sources.topics import SNAPSHOT_TOPICS, read_topic_files, write_topic_files
 
 
 def _states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +80,11 @@ def snapshot_scan_time_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_range_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per state, the physical-range and format checks it fails."""
-    return h.state_range_validation(_states(spark, tables_dir))
+    """Write invalid states to a quarantine table; per state, the range and format checks it fails."""
+    states, path = _states(spark, tables_dir), f"{run_dir(spark, 'state_range_validation')}/quarantine"
+    h.write_invalid_states(states, path)
+    invalid = spark.read.parquet(path).select("snapshot_id", "pos", F.lit(False).alias("is_valid"), "reasons")
+    return h.state_range_validation(states).where("is_valid").union(invalid)
 
 
 def snapshot_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,20 +133,26 @@ def stale_position_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history without replayed copies, with its UTC day (the partition column when written)."""
-    return h.compacted_states(_states(spark, tables_dir))
+    """Write the history without replayed copies as a table partitioned by UTC day."""
+    compacted, path = h.compacted_states(_states(spark, tables_dir)), f"{run_dir(spark, 'state_archive_compaction')}/states"
+    h.write_day_partitions(compacted, path)
+    return spark.read.schema(compacted.schema).parquet(path)
 
 
 def aircraft_latest_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest-state table after upserting the whole history as one load into an empty table."""
-    states = _states(spark, tables_dir)
-    empty = spark.createDataFrame([], h.LATEST_TABLE_SCHEMA)
-    return h.merge_latest(empty, states)
+    """Upsert the whole history into a new table of each aircraft's latest state."""
+    path = f"{run_dir(spark, 'aircraft_latest_state_merge')}/latest"
+    h.upsert_latest_table(spark, _states(spark, tables_dir), path, version=1)
+    return KeyedTable(path, h.LATEST_TABLE_SCHEMA, ["icao24"]).current(spark)
 
 
 def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One snapshot message per stored snapshot, ready to publish with key 0."""
-    return h.snapshot_messages_from_history(_states(spark, tables_dir))
+    """Publish one message per stored snapshot with key 0; the snapshot's number serves as offset."""
+    messages, path = h.snapshot_messages_from_history(_states(spark, tables_dir)), f"{run_dir(spark, 'snapshot_ingest')}/topic"
+    write_topic_files(messages.withColumnRenamed("snapshot_id", "offset"), path, SNAPSHOT_TOPICS[0])
+    return read_topic_files(spark, path).select(
+        F.col("offset").alias("snapshot_id"), F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )
 
 
 def close_approach_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airspace.functions.geo import FRANCE
 from airspace.operators import decode, summary
 from airspace.schema import MESSAGE_KEYS
-from airspace.sources.tables import read_table
+from airspace.sources.tables import read_table, run_dir
 
 
 def snapshots(spark: SparkSession, tables_dir: str, fields=decode.STATE_FIELD_NAMES) -> DataFrame:
@@ -22,10 +22,15 @@ def snapshots(spark: SparkSession, tables_dir: str, fields=decode.STATE_FIELD_NA
 
 
 def snapshot_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One validated row per message; malformed ones keep their raw text."""
-    return snapshots(spark, tables_dir, decode.ADDRESS_FIELDS).select(
-        *MESSAGE_KEYS, "snapshot_ts", "is_malformed", "state_count", "raw_value"
+    """Write decoded snapshots and malformed messages to a table each; one row per message of both."""
+    base = run_dir(spark, "snapshot_decode_quarantine")
+    decode.write_snapshot_tables(snapshots(spark, tables_dir), f"{base}/snapshots", f"{base}/quarantine")
+    good = spark.read.parquet(f"{base}/snapshots").withColumns({"is_malformed": F.lit(False), "raw_value": F.lit(None).cast("string")})
+    bad = spark.read.parquet(f"{base}/quarantine").withColumns(
+        {"is_malformed": F.lit(True), "snapshot_ts": F.lit(None).cast("bigint"), "state_count": F.lit(None).cast("int")}
     )
+    columns = [*MESSAGE_KEYS, "snapshot_ts", "is_malformed", "state_count", "raw_value"]
+    return good.select(*columns).union(bad.select(*columns))
 
 
 def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from airspace.operators import archive, quality, results, summary
 from airspace.operators.decode import ADDRESS_FIELDS, SUMMARY_FIELDS
 from airspace.plans.messages import snapshots
 from airspace.schema import MESSAGE_KEYS
-from airspace.sources.tables import read_table
+from airspace.sources.tables import materialize, read_table, run_dir
 
 
 def result_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,18 +35,24 @@ def archive_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.count_mismatches(read_table(spark, tables_dir, "planes_archive"))
 
 
-def summary_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive rows built from the summary of every well-formed snapshot message."""
+def _archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.archive_rows(summary.summarise(snapshots(spark, tables_dir, SUMMARY_FIELDS), FRANCE)).select(
         *MESSAGE_KEYS, "row_key", "names", "number", "highest"
     )
 
 
+def summary_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the summary of every well-formed snapshot message to an archive; the rows with their keys."""
+    rows = materialize(_archive_rows(spark, tables_dir))
+    archive.append_archive(rows, f"{run_dir(spark, 'summary_archive')}/archive")
+    return rows
+
+
 def archive_merge_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive after upserting the rows built from the snapshot topic, by row key."""
-    existing = read_table(spark, tables_dir, "planes_archive")
-    new_rows = summary_archive(spark, tables_dir)
-    return archive.merge_archive(existing, new_rows)
+    path = f"{run_dir(spark, 'archive_merge_replays')}/archive"
+    archive.append_archive(read_table(spark, tables_dir, "planes_archive"), path)
+    return archive.merge_into_archive(spark, _archive_rows(spark, tables_dir), path)
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

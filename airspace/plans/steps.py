@@ -143,4 +143,4 @@ def archive_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the archive rows to a new archive table under the shared folder and read it back."""
     path = f"{run_dir(spark, 'archive_sink')}/planes"
     archive.append_archive(archive_rows(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return archive.read_archive(spark, path)

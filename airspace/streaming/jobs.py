@@ -38,8 +38,7 @@ from airspace.sources.topics import MESSAGE_KEY, RESULT_TOPIC, SNAPSHOT_TOPICS,
 
 # Analysis micro-batch interval, in seconds.
 ANALYSIS_TRIGGER_S = 2
-# Event-time state is kept this long behind the latest event: late snapshots up to three days
-# after later ones still count.
+# State is kept this long behind the watermark.
 LATE_TOLERANCE = "3 days"
 
 
@@ -67,10 +66,6 @@ def _log_changes(batch: DataFrame, log_dir: str, epoch_id: int) -> None:
         batch.unpersist()
 
 
-def _event_time(col: str = "snapshot_ts") -> F.Column:
-    return F.timestamp_seconds(F.col(col))
-
-
 # ---------------------------------------------------------------- analysis job
 
 
@@ -129,9 +124,27 @@ def read_results(spark: SparkSession, results_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- windowed box counts
 
 
-WINDOW_COUNTS_SCHEMA = (
-    "window_start TIMESTAMP, window_end TIMESTAMP, messages BIGINT, total_flights BIGINT, max_flight_count BIGINT"
-)
+WINDOW_COUNTS_SCHEMA = "arrived TIMESTAMP, slot BIGINT, messages BIGINT, total_flights BIGINT, max_flight_count BIGINT"
+_WINDOW_KEYS = ["arrived", "slot"]
+# Window starts, in seconds, that a TIMESTAMP can hold.
+_LAST_SECOND = 253_402_300_799
+_FIRST_SECOND = -62_135_596_800
+
+
+def _slots(rows: DataFrame, slot_s: int, keys: Sequence[str] = ()):
+    """Group rows by ``keys``, day of arrival and event-time slot of ``slot_s`` seconds.
+
+    The watermark follows the time at which a micro-batch runs, not the times that messages claim. So no
+    message is ever too late, and a wrong clock value fills a slot of its own without moving the watermark.
+    State of a day of arrival is dropped three days later; readers add up what several days
+    brought to one slot.
+    """
+    slot = F.floor(F.col("snapshot_ts") / slot_s).cast("long") * slot_s
+    return (
+        rows.select("*", slot.alias("slot"), F.current_timestamp().alias("arrival"))
+        .withWatermark("arrival", LATE_TOLERANCE)
+        .groupBy(F.window("arrival", "1 day").alias("day"), "slot", *keys)
+    )
 
 
 def windowed_box_counts(
@@ -144,101 +157,56 @@ def windowed_box_counts(
 ) -> StreamingQuery:
     """Ten-minute tumbling event-time windows of in-box traffic, upserted per window.
 
-    The watermark keeps window state three days behind the latest snapshot time, so messages
-    arriving up to three days late still update their window. Each micro-batch emits the
-    windows it changed with their full totals, which replace the stored rows: replays are
-    harmless and nothing is counted twice.
+    Each micro-batch logs the windows it changed with their totals by day of arrival, which replace
+    the rows logged before: replays are harmless, nothing is counted twice, and every message counts
+    however late it comes.
     """
     decoded = decode_snapshots(records, fields=("longitude", "latitude"))
     events = decoded.where(~F.col("is_malformed") & F.col("snapshot_ts").isNotNull()).select(
-        _event_time().alias("event_time"), F.size(box_flights(F.col("states"), box)).cast("long").alias("fc")
+        "snapshot_ts", F.size(box_flights(F.col("states"), box)).cast("long").alias("fc")
     )
-    agg = (
-        events.withWatermark("event_time", LATE_TOLERANCE)
-        .groupBy(F.window("event_time", f"{window_s} seconds"))
-        .agg(
-            F.count("*").cast("long").alias("messages"),
-            F.sum("fc").cast("long").alias("total_flights"),
-            F.max("fc").cast("long").alias("max_flight_count"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "messages",
-            "total_flights",
-            "max_flight_count",
-        )
+    agg = _slots(events, window_s).agg(
+        F.count("*").alias("messages"), F.sum("fc").alias("total_flights"), F.max("fc").alias("max_flight_count")
     )
+    changed = agg.select(F.col("day.start").alias("arrived"), "slot", "messages", "total_flights", "max_flight_count")
 
     def log(batch: DataFrame, epoch_id: int) -> None:
         _log_changes(batch, f"{table_dir}/{CHANGES}", epoch_id)
 
-    return _writer(agg, checkpoint, trigger, "update").foreachBatch(log).start()
+    return _writer(changed, checkpoint, trigger, "update").foreachBatch(log).start()
 
 
-def _resolve_windows(log: DataFrame) -> DataFrame:
-    return latest_per_key(log, ["window_start"])
+def read_window_counts(spark: SparkSession, table_dir: str, window_s: int = 600) -> DataFrame:
+    """Current totals per window.
 
-
-def read_window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current totals per window: the latest logged row of each window."""
-    return _resolve_windows(read_changelog(spark, table_dir, WINDOW_COUNTS_SCHEMA))
+    Windows beyond the years 1 to 9999, which only wrong clock values give, stay in the changelog.
+    """
+    log = latest_per_key(read_changelog(spark, table_dir, WINDOW_COUNTS_SCHEMA), _WINDOW_KEYS)
+    totals = log.where(F.col("slot").between(_FIRST_SECOND, _LAST_SECOND - window_s)).groupBy("slot").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("total_flights").alias("total_flights"),
+        F.max("max_flight_count").alias("max_flight_count"),
+    )
+    return totals.select(
+        F.timestamp_seconds("slot").alias("window_start"),
+        F.timestamp_seconds(F.col("slot") + window_s).alias("window_end"),
+        "messages",
+        "total_flights",
+        "max_flight_count",
+    )
 
 
 def compact_window_counts(spark: SparkSession, table_dir: str) -> int | None:
     """Fold the window changelog into a compacted base (safe while the stream runs)."""
-    return compact_changelog(spark, table_dir, WINDOW_COUNTS_SCHEMA, _resolve_windows)
+    return compact_changelog(spark, table_dir, WINDOW_COUNTS_SCHEMA, lambda log: latest_per_key(log, _WINDOW_KEYS))
 
 
 # ---------------------------------------------------------------- sessions per aircraft
 
 
-SESSION_SCHEMA = "icao24 STRING, session_start BIGINT, last_seen BIGINT, states BIGINT"
-_SESSION_STATE = "starts ARRAY<LONG>, lasts ARRAY<LONG>, counts ARRAY<LONG>"
-
-
-def _merge_sessions(intervals: list[tuple[int, int, int]], max_gap_s: int) -> list[tuple[int, int, int]]:
-    """Merge (start, last, count) intervals whose gaps are at most ``max_gap_s``."""
-    merged: list[list[int]] = []
-    for start, last, count in sorted(intervals):
-        if merged and start - merged[-1][1] <= max_gap_s:
-            merged[-1][1] = max(merged[-1][1], last)
-            merged[-1][2] += count
-        else:
-            merged.append([start, last, count])
-    return [tuple(m) for m in merged]
-
-
-def _session_updater(max_gap_s: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        icao24 = key[0]
-        open_sessions = list(zip(*state.get)) if state.exists else []
-        if state.hasTimedOut:
-            # The watermark has passed every open session: they are final and already emitted.
-            state.remove()
-            return
-        # Fold the Arrow batches of this key one at a time into counts per distinct time, so
-        # memory is bounded by the number of distinct snapshot times, not by the rows.
-        counts: dict[int, int] = {}
-        for pdf in batches:
-            for t, n in pdf["snapshot_ts"].value_counts().items():
-                counts[int(t)] = counts.get(int(t), 0) + int(n)
-        fresh = [(t, t, n) for t, n in counts.items()]
-        merged = _merge_sessions(open_sessions + fresh, max_gap_s)
-        touched = [m for m in merged if any(m[0] <= t <= m[1] for t, _, _ in fresh)]
-        state.update(([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged]))
-        state.setTimeoutTimestamp((max(m[1] for m in merged) + max_gap_s) * 1000 + 1)
-        if touched:
-            yield pd.DataFrame(
-                {
-                    "icao24": [icao24] * len(touched),
-                    "session_start": [m[0] for m in touched],
-                    "last_seen": [m[1] for m in touched],
-                    "states": [m[2] for m in touched],
-                }
-            )
-
-    return update
+SESSION_SLOTS_SCHEMA = "icao24 STRING, arrived TIMESTAMP, slot BIGINT, session_start BIGINT, last_seen BIGINT, states BIGINT"
+_SESSION_KEYS = ["icao24", "arrived", "slot"]
+_SESSION_SLOT_S = 600
 
 
 def session_tracks(
@@ -246,76 +214,49 @@ def session_tracks(
     table_dir: str,
     checkpoint: str,
     trigger="available_now",
-    max_gap_s: int = 1800,
 ) -> StreamingQuery:
-    """Activity sessions per aircraft: states linked by event-time gaps of at most ``max_gap_s``.
-
-    Per aircraft a small state holds its open sessions as (start, last seen, count). Each
-    micro-batch merges the new state times into them and emits the sessions it touched with
-    their full totals; the state is dropped once the three-day watermark passes its last
-    session. An emitted session replaces every stored session of the same aircraft it covers,
-    since a late state can bridge two sessions. Only the address and the time of each state
-    reach Python.
+    """Activity of every aircraft in slots of ten minutes, from which ``read_sessions`` joins sessions.
+
+    A slot is shorter than the gap that ends a session, so its first and last time and its number of
+    states are all that sessions need. States are combined before the shuffle, so a busy
+    aircraft costs one row per task and slot.
     """
     decoded = decode_snapshots(records, fields=ADDRESS_FIELDS)
     flat = flatten_states(
         decoded.where(~F.col("is_malformed") & F.col("snapshot_ts").isNotNull()), keep_empty=False
     ).where(F.col("icao24").isNotNull())
-    sessions = (
-        flat.select("icao24", "snapshot_ts", _event_time().alias("event_time"))
-        .withWatermark("event_time", LATE_TOLERANCE)
-        .groupBy("icao24")
-        .applyInPandasWithState(
-            _session_updater(max_gap_s),
-            outputStructType=SESSION_SCHEMA,
-            stateStructType=_SESSION_STATE,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    agg = _slots(flat.select("icao24", "snapshot_ts"), _SESSION_SLOT_S, ["icao24"]).agg(
+        F.min("snapshot_ts").alias("session_start"), F.max("snapshot_ts").alias("last_seen"), F.count("*").alias("states")
     )
+    changed = agg.select("icao24", F.col("day.start").alias("arrived"), "slot", "session_start", "last_seen", "states")
 
     def log(batch: DataFrame, epoch_id: int) -> None:
         _log_changes(batch, f"{table_dir}/{CHANGES}", epoch_id)
 
-    return _writer(sessions, checkpoint, trigger, "update").foreachBatch(log).start()
+    return _writer(changed, checkpoint, trigger, "update").foreachBatch(log).start()
 
 
 def read_sessions(spark: SparkSession, table_dir: str, max_gap_s: int = 1800) -> DataFrame:
-    """Current sessions from the session changelog (see ``resolve_sessions``)."""
-    return resolve_sessions(read_changelog(spark, table_dir, SESSION_SCHEMA), max_gap_s)
-
+    """Current sessions: slots of one aircraft whose gaps are at most ``max_gap_s``, ten minutes or more.
 
-def compact_sessions(spark: SparkSession, table_dir: str, max_gap_s: int = 1800) -> int | None:
-    """Fold the session changelog into a compacted base (safe while the stream runs)."""
-    return compact_changelog(spark, table_dir, SESSION_SCHEMA, lambda log: resolve_sessions(log, max_gap_s))
-
-
-def resolve_sessions(log: DataFrame, max_gap_s: int = 1800) -> DataFrame:
-    """Current sessions from a session changelog with column ``epoch``.
-
-    Every logged row lies inside its final session, and final sessions of one aircraft are more
-    than ``max_gap_s`` apart, so merging logged intervals (ordered by start, a new group where a
-    start is over ``max_gap_s`` beyond every earlier end) recovers the final sessions; the row
-    logged last in a group is the whole session. Intervals are bucketed by day of start, so one
-    busy aircraft never lands in a single task.
+    Slots are clustered by day, so one busy aircraft never lands in a single task.
     """
-    log = log.select(
-        "*", (-F.col("epoch")).alias("neg_epoch"), F.floor(F.col("session_start") / 86400).alias("day")
-    )
-    log = materialize(cluster(log, ["icao24"], "day"))
-    order = ["session_start", "neg_epoch", "last_seen"]
-    reach = with_running_max(log, ["icao24"], order, F.col("last_seen"), "day", "reach")
-    flagged = materialize(
-        reach.withColumn(
-            "_new",
-            F.when(F.col("reach").isNull() | (F.col("session_start") - F.col("reach") > max_gap_s), 1).otherwise(0),
-        ).drop("reach")
-    )
-    grouped = with_running_sum(flagged, ["icao24"], order, F.col("_new").cast("long"), "day", "group")
-    best = grouped.groupBy("icao24", "group").agg(
-        F.max_by(F.struct("session_start", "last_seen", "states"), F.col("epoch")).alias("s")
-    )
-    return best.select("icao24", "s.session_start", "s.last_seen", "s.states")
+    if max_gap_s < _SESSION_SLOT_S:
+        raise ValueError(f"sessions are told apart by gaps of {_SESSION_SLOT_S} seconds or more")
+    log = latest_per_key(read_changelog(spark, table_dir, SESSION_SLOTS_SCHEMA), _SESSION_KEYS)
+    totals = [F.min("session_start").alias("session_start"), F.max("last_seen").alias("last_seen"), F.sum("states").alias("states")]
+    slots = log.groupBy("icao24", "slot").agg(*totals).withColumn("day", F.floor(F.col("slot") / 86400))
+    slots = materialize(cluster(slots, ["icao24"], "day"))
+    before = with_running_max(slots, ["icao24"], ["slot"], F.col("last_seen"), "day", "reach")
+    begins = F.col("reach").isNull() | (F.col("session_start") - F.col("reach") > max_gap_s)
+    flagged = materialize(before.withColumn("begins", begins.cast("long")).drop("reach"))
+    grouped = with_running_sum(flagged, ["icao24"], ["slot"], F.col("begins"), "day", "session")
+    return grouped.groupBy("icao24", "session").agg(*totals).drop("session")
+
+
+def compact_sessions(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold the changelog of slots into a compacted base (safe while the stream runs)."""
+    return compact_changelog(spark, table_dir, SESSION_SLOTS_SCHEMA, lambda log: latest_per_key(log, _SESSION_KEYS))
 
 
 # ---------------------------------------------------------------- repeated sends

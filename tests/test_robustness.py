@@ -64,3 +64,17 @@ def test_a_damaged_archive_is_left_alone(spark, tmp_path):
     with pytest.raises(Exception):
         archive.merge_into_archive(spark, rows.limit(1), str(path)).collect()
     assert before == sorted(p.name for p in Path(path).glob("*.parquet"))
+
+
+def test_an_unfinished_merge_leaves_the_archive_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    rows = spark.createDataFrame([(str(i), "{}", "0", "null") for i in range(8)], "row_key string, names string, number string, highest string")
+    archive.append_archive(rows.where("row_key < '4'"), path)
+    for version in (1, 2):  # what a crash while writing leaves: files, but no mark of completion
+        rows.limit(1).write.parquet(f"{path}/version={version}")
+        Path(path, f"version={version}", "_SUCCESS").unlink()
+        before = archive.read_archive(spark, path).count()
+        assert archive.merge_into_archive(spark, rows.where("row_key < '6'"), path).count() == 6
+        assert before == (4 if version == 1 else 6)
+    archive.append_archive(rows.where("row_key >= '6'"), path)
+    assert archive.read_archive(spark, path).count() == 8

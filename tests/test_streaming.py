@@ -204,20 +204,42 @@ def test_result_monitor_stream_matches_batch_across_restart(spark):
     )
 
 
-def test_session_log_resolves_merged_sessions(spark):
-    """Made-up changelog: epoch 3 merged the sessions logged in epochs 1 and 2."""
+def test_session_slots_join_into_sessions(spark):
+    """Made-up changelog: later batches replace a slot's row, add a day of arrival, and bridge two sessions."""
+    from datetime import datetime
+
     from airspace.sources.keyed import write_epoch
 
-    base = fresh() + "/sessions"
+    base, one, two = fresh() + "/sessions", datetime(2026, 1, 1), datetime(2026, 1, 2)
     rows = {
-        1: [("a", 100, 200, 2), ("a", 20000, 20000, 1), ("b", 0, 0, 1)],
-        2: [("a", 5000, 5100, 2)],
-        3: [("a", 0, 10000, 9)],
+        1: [("a", one, 0, 100, 200, 2), ("a", one, 19800, 20000, 20000, 1), ("b", one, 0, 0, 0, 1)],
+        2: [("a", one, 4800, 5000, 5100, 2)],
+        3: [("a", one, 0, 100, 590, 3), ("a", two, 0, 50, 60, 2), ("a", two, 1800, 2000, 2000, 1), ("a", two, 3600, 3700, 3700, 1)],
     }
     for epoch, rs in rows.items():
-        write_epoch(spark.createDataFrame(rs, jobs.SESSION_SCHEMA), f"{base}/changes", epoch)
+        write_epoch(spark.createDataFrame(rs, jobs.SESSION_SLOTS_SCHEMA), f"{base}/changes", epoch)
     got = jobs.read_sessions(spark, base).collect()
-    assert_same_bag(got, [("a", 0, 10000, 9), ("a", 20000, 20000, 1), ("b", 0, 0, 1)], "sessions log")
+    assert_same_bag(got, [("a", 50, 5100, 9), ("a", 20000, 20000, 1), ("b", 0, 0, 1)], "sessions log")
+
+
+def test_wrong_clock_values_neither_stop_nor_silence_a_stream(spark):
+    """Made-up messages: one time in milliseconds and one in microseconds, before and after a restart."""
+    base, now = fresh(), 1_767_873_600
+    for offset, times in enumerate([[now * 1000, now * 1_000_000, now], [now + 60], [now - 86400, now + 1200]]):
+        texts = [(f'{{"timestamp":{t},"states":[{{"icao24":"a"}}]}}',) for t in times]
+        records = spark.createDataFrame(texts, "value string").select(
+            F.lit("0").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit("adsb_states").alias("topic"),
+            F.lit(0).alias("partition"), F.lit(offset).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        )
+        records.write.parquet(f"{base}/source/{offset}")
+        src = lambda: read_topic_files(spark, f"{base}/source/*", streaming=True)
+        jobs.windowed_box_counts(src(), f"{base}/w", f"{base}/ck1").awaitTermination()
+        jobs.session_tracks(src(), f"{base}/s", f"{base}/ck2").awaitTermination()
+    windows = {int(r.s): r.messages for r in jobs.read_window_counts(spark, f"{base}/w").selectExpr("unix_seconds(window_start) s", "messages").collect()}
+    assert {now: 2, now - 86400: 1, now + 1200: 1}.items() <= windows.items()
+    sessions = jobs.read_sessions(spark, f"{base}/s").collect()
+    expected = [("a", now - 86400, now - 86400, 1), ("a", now, now + 1200, 3), ("a", now * 1000, now * 1000, 1), ("a", now * 10**6, now * 10**6, 1)]
+    assert_same_bag(sessions, expected, "sessions")
 
 
 def test_analysis_restart_without_new_input_publishes_nothing(spark):

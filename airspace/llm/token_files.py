@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 1_000_000
 _NO_ID = np.iinfo(np.int64).min
 _MANIFEST = "part int, file string, documents long, tokens long, width int"
 

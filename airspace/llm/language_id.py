@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 LONGEST_GRAM = 5
 UNKNOWN = "und"
-_KNOWN_TOKENS = 300_000
+#: Scores kept for tokens already met, over all languages.
+_KNOWN_SCORES = 8_000_000
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -68,11 +69,12 @@ class LanguageModel:
         for kind in np.unique(order):
             own = table[order == kind]
             self._log[order == kind] = np.log((own + 0.5) / (own.sum(axis=0) + 0.5 * len(own)))
+        self._room = max(1000, _KNOWN_SCORES // max(1, len(names)))
         self._forget()
 
     def _forget(self) -> None:
-        self._token: dict[str, int] = {"": 0}
-        self._scores = [np.zeros(len(self.languages))]
+        self._token: dict[str, int] = {}
+        self._scores = np.zeros((self._room, len(self.languages)))
 
     def _score_word(self, word: str) -> np.ndarray:
         if (row := self._row.get(word)) is not None:
@@ -82,21 +84,24 @@ class LanguageModel:
             grams = [f"{length}:{marked[k : k + length]}" for k in range(len(marked) - length + 1)]
             rows = [self._row[g] for g in grams if g in self._row]
             if rows:
-                return self._log[rows].mean(axis=0)
+                return np.add.reduce(self._log.take(rows, axis=0)) / len(rows)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability among those learned."""
         if not self.languages or not _LETTERS.search(text):
             return UNKNOWN, 0.0
-        tokens = text.lower().split()
-        if len(self._token) > _KNOWN_TOKENS:
-            self._forget()
-        for token in set(tokens).difference(self._token):
-            self._token[token] = len(self._scores)
-            self._scores.append(sum((self._score_word(w) for w in _LETTERS.findall(token)), np.zeros(len(self.languages))))
-        rows, counts = np.unique([self._token[t] for t in tokens], return_counts=True)
-        total = counts @ np.array([self._scores[k] for k in rows])
+        tokens, total = text.lower().split(), np.zeros(len(self.languages))
+        for at in range(0, len(tokens), self._room // 2):
+            part = tokens[at : at + self._room // 2]
+            new = set(part).difference(self._token)
+            if len(self._token) + len(new) > self._room:
+                self._forget()
+                new = set(part)
+            for token in new:
+                self._scores[len(self._token)] = sum(map(self._score_word, _LETTERS.findall(token)))
+                self._token[token] = len(self._token)
+            total += np.add.reduce(self._scores.take([self._token[t] for t in part], axis=0))
         odds = np.exp(total - total.max())
         return self.languages[int(total.argmax())], float(odds.max() / odds.sum())
 

@@ -65,7 +65,12 @@ VERSION = r"(?:(?: version| v)? ?([0-9]+)(?: ([0-9]+))?)?(?: |$)"
 
 _OTHER = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_OTHER}]+"
-_KEYWORDS = rf"(?i)licen[cs]|copyright|reserved|public|creative|cc[{_OTHER}]+by"
+#: Beginnings of words of which every statement has one; a name that ends in "licence" has that word.
+_NEEDED = sorted(
+    {"licen" if pattern.endswith("licen[cs]e") else keyword for _, keyword, pattern in NAMES}
+    | {max(phrase.split(), key=lambda w: (len(w), w)) for phrase in PHRASES}
+)
+_KEYWORDS = f"(?i)(?<![^{_OTHER}])(?:{'|'.join(_NEEDED)})"
 _CONTEXT_WORDS = 16
 #: First words of the forms and names, where a statement can begin.
 _FIRST_WORDS = (

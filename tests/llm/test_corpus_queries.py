@@ -13,7 +13,7 @@ import pytest
 from conftest import tables_dir
 from invented_corpus import corpus, no_documents, texts
 
-from airspace.llm import byte_bpe, near_dedup, queries
+from airspace.llm import byte_bpe, license_scan, near_dedup, queries
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -137,6 +137,26 @@ def test_license_phrases_are_found_at_every_place(spark, corpus, texts):
         assert {label for _, label in places} <= set(row.labels.split(",")) and 0 <= row.score <= 1
 
 
+def labels_of(spark, statements):
+    """Labels found in each text, which stands among words that say nothing of licences."""
+    docs = spark.createDataFrame([(i, f"Some words before. {s}. Some after.") for i, s in enumerate(statements)], "doc_id long, text string")
+    return [r.labels for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_every_license_name_is_found_by_itself(spark):
+    statements = {
+        "Distributed under the GNU Affero General Public License": "agpl", "See the GNU Lesser General Public Licence": "lgpl",
+        "See the GNU General Public Licence": "gpl", "Distributed under the AGPL v3": "agpl-3", "Distributed under the LGPL 2.1": "lgpl-2.1",
+        "Distributed under the GPL v3": "gpl-3", "Under the terms of Apache 2.0": "apache-2.0", "Released under the MIT": "mit",
+        "Provided under BSD 3-clause": "bsd", "Mozilla Public License 2.0": "mpl-2.0", "Eclipse Public License": "epl",
+        "European Union Public Licence 1.2": "eupl-1.2", "ISC License": "isc", "zlib/libpng licence": "zlib", "Artistic License 2.0": "artistic-2.0",
+        "Boost Software License 1.0": "boost-1.0", "SIL Open Font License": "ofl", "Open Database License": "odbl", "CC0 1.0": "cc0-1.0",
+        "Creative Commons Attribution 4.0": "cc-by-4.0", "Placed in the public domain": "public-domain", "Unlicense": "unlicense",
+    }
+    found = zip(statements.items(), labels_of(spark, statements))
+    assert [(text, labels) for (text, label), labels in found if label not in labels] == []
+
+
 def test_the_mix_meets_the_targets(spark, corpus, texts):
     found = by_id(queries.source_mix(spark, corpus))
     sources = defaultdict(list)

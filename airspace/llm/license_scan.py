@@ -5,7 +5,8 @@ begin are looked at, each with the few words after it. There every rule whose ow
 tried as a regular expression. Detections that lie within an earlier, longer or higher-ranked one are
 suppressed. Texts without a keyword cost two passes of a regular expression.
 
-The rules combine licence names with the forms of words that introduce them.
+Most rules combine a licence's name with a form of words that introduces it; the others are sentences of
+the licences' own texts.
 """
 
 from __future__ import annotations
@@ -13,39 +14,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airspace.llm.license_texts import SENTENCES
+
 #: Phrases that are always reported, wherever their words stand one after the other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_DASH = "[ \u2010-\u2015]"  # dashes other than ASCII's are parts of words
+_NC, _SA = f"{_DASH}non ?commercial", f"{_DASH}share ?alike"
+_ND = f"{_DASH}no ?deriv(?:ative works|atives?|s)?"
+#: Restrictions of the Creative Commons licences, as abbreviated and as written out.
+_RESTRICTIONS = (
+    ("-nc-sa", f"{_NC}{_SA}"), ("-nc-nd", f"(?:{_NC}{_ND}|{_ND}{_NC})"), ("-nc", _NC), ("-sa", _SA), ("-nd", _ND), ("", ""),
+)
+
+
+def _creative_commons() -> list[tuple[str, str, str]]:
+    names = []
+    for short, written in _RESTRICTIONS:
+        by = f"by{short}".replace("-", " ")
+        names += [
+            (f"cc-by{short}", "cc", f"cc {by}"),
+            (f"cc-by{short}", "creativecommons", f"creativecommons org licen[cs]es {by}"),
+            (f"cc-by{short}", "creative", f"creative commons(?: licen[cs]e)? (?:{by}|attribution{written})(?: licen[cs]e)?"),
+        ]
+        if short:  # first versions could do without attribution
+            names.append((f"cc{short}", "creative", f"creative commons{written}(?: licen[cs]e)?"))
+    return names
+
+
 #: Licence label, keyword, and the name's pattern over lower-case words.
 NAMES = (
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[cs]e"),
+    ("lgpl", "general", r"(?:gnu )?(?:lesser|library) general public licen[cs]e"),
     ("gpl", "general", r"(?:gnu )?general public licen[cs]e"),
-    ("agpl", "agpl", r"(?:gnu )?agpl"),
-    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
-    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gpl", "gnu", r"gnu public licen[cs]e"),
+    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e"),
+    ("agpl", "agpl", r"(?:gnu )?agpl(?: licen[cs]e)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: licen[cs]e)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl(?: licen[cs]e)?"),
     ("apache", "apache", r"apache(?: software)?(?: licen[cs]e)?"),
     ("mit", "mit", r"mit(?: licen[cs]e)?"),
     ("bsd", "bsd", r"(?:(?:new|modified|simplified|original) )?bsd(?: [0-4] clause)?(?: licen[cs]e)?"),
     ("mpl", "mozilla", r"mozilla public licen[cs]e"),
+    ("mpl", "mpl", r"mpl(?= ?v? ?[12](?: |$))"),
     ("epl", "eclipse", r"eclipse public licen[cs]e"),
+    ("epl", "epl", r"epl(?= ?v? ?[12](?: |$))"),
     ("eupl", "european", r"european union public licen[cs]e"),
+    ("eupl", "eupl", r"eupl"),
+    ("cddl", "distribution", r"common development and distribution licen[cs]e"),
+    ("cddl", "cddl", r"cddl"),
     ("isc", "isc", r"isc licen[cs]e"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[cs]e"),
     ("artistic", "artistic", r"artistic licen[cs]e"),
     ("boost", "boost", r"boost software licen[cs]e"),
     ("ofl", "font", r"(?:sil )?open font licen[cs]e"),
     ("odbl", "database", r"open (?:data commons open )?database licen[cs]e"),
-    ("cc0", "cc0", r"cc0"),
-    ("cc-by-nc-sa", "cc", r"cc by nc sa"),
-    ("cc-by-nc-nd", "cc", r"cc by nc nd"),
-    ("cc-by-nc", "cc", r"cc by nc"),
-    ("cc-by-sa", "cc", r"cc by sa"),
-    ("cc-by-nd", "cc", r"cc by nd"),
-    ("cc-by", "cc", r"cc by"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution sharealike"),
-    ("cc-by", "creative", r"creative commons attribution"),
+    ("cc0", "cc0", r"(?:creative commons )?cc0"),
+    ("cc0", "zero", r"(?:creative commons|creativecommons org publicdomain) zero"),
+    *_creative_commons(),
     ("public-domain", "domain", r"public domain"),
     ("unlicense", "unlicense", r"unlicense"),
 )
@@ -61,7 +87,7 @@ FORMS = (
     (r"(?:copy|text|version) of(?: the)? ", 0.7),
     (r"(?!(?:mit|apache|bsd)(?!(?: software| [0-4] clause)? licen[cs]e))", 0.6),  # these words alone may mean anything
 )
-VERSION = r"(?:(?: version| v)? ?([0-9]+)(?: ([0-9]+))?)?(?: |$)"
+VERSION = r"(?:(?: version| ?v)? ?([0-9]+)(?: ([0-9]+))?)?(?: |$)"
 
 _OTHER = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_OTHER}]+"
@@ -69,24 +95,40 @@ _WORD = f"[^{_OTHER}]+"
 _NEEDED = sorted(
     {"licen" if pattern.endswith("licen[cs]e") else keyword for _, keyword, pattern in NAMES}
     | {max(phrase.split(), key=lambda w: (len(w), w)) for phrase in PHRASES}
+    | {sentence.split()[0] for sentences in SENTENCES.values() for sentence in sentences}
 )
 _KEYWORDS = f"(?i)(?<![^{_OTHER}])(?:{'|'.join(_NEEDED)})"
-_CONTEXT_WORDS = 16
-#: First words of the forms and names, where a statement can begin.
-_FIRST_WORDS = (
-    "spdx dual licensed licenced released distributed published available provided dedicated placed subject under see copy "
-    "text version gnu affero lesser general agpl lgpl gpl apache mit new modified simplified original bsd mozilla eclipse "
-    "european isc zlib artistic boost sil open cc0 cc creative public unlicense"
-).split()
+_CONTEXT_WORDS = 24
+#: Abbreviations that a version may be glued to, as in "GPLv3".
+_GLUED = [f"{name}{v}{n}" for name in ("agpl", "lgpl", "gpl", "mpl", "epl", "eupl", "cddl") for v in ("", "v") for n in range(1, 10)]
+#: First words of the forms, names and sentences, where a statement can begin.
+_FIRST_WORDS = sorted(
+    {sentence.split()[0] for sentences in SENTENCES.values() for sentence in sentences}.union(
+        _GLUED,
+        "spdx dual licensed licenced released distributed published available provided dedicated placed subject under "
+        "see copy text version gnu affero lesser library general free agpl lgpl gpl apache mit new modified simplified original "
+        "bsd mozilla mpl eclipse epl european eupl common cddl isc zlib artistic boost sil open cc0 cc creative creativecommons "
+        "public unlicense".split(),
+    )
+)
+#: Any form with any name, or any sentence: what no rule can match doesn't match this either.
+_ANY_RULE = "^(?:(?:{})(?:{}){}|(?:{})(?: |$))".format(
+    "|".join(form for form, _ in FORMS),
+    "|".join(name for _, _, name in NAMES),
+    VERSION,
+    "|".join(sentence for sentences in SENTENCES.values() for sentence in sentences),
+)
 
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of precedence: label, keyword, pattern and confidence."""
-    return [
+    named = [
         (label, keyword, f"^{form}{name}{VERSION}", confidence)
         for form, confidence in FORMS
         for label, keyword, name in NAMES
     ]
+    # Sentences have no version; the groups for it stay empty.
+    return named + [(label, x, f"^{x}()()(?: |$)", 0.9) for label, sentences in SENTENCES.items() for x in sentences]
 
 
 def _rules() -> Column:
@@ -114,8 +156,13 @@ def _detections(words: Column) -> Column:
         F.transform(words, lambda w, i: F.when(w.isin(_FIRST_WORDS), i)), lambda i: i.isNotNull()
     )
 
-    def at(start: Column) -> Column:
-        context = F.array_join(F.slice(words, start + 1, _CONTEXT_WORDS), " ")
+    contexts = F.transform(
+        starts, lambda i: F.struct(i.alias("start"), F.array_join(F.slice(words, i + 1, _CONTEXT_WORDS), " ").alias("words"))
+    )
+    promising = F.filter(contexts, lambda c: F.regexp_like(c["words"], F.lit(_ANY_RULE)))
+
+    def at(place: Column) -> Column:
+        start, context = place["start"], place["words"]
         tried = F.filter(_rules(), lambda r: context.contains(r["keyword"]) & F.regexp_like(context, r["pattern"]))
 
         def found(rule: Column) -> Column:
@@ -132,7 +179,7 @@ def _detections(words: Column) -> Column:
 
         return F.transform(tried, found)
 
-    return F.array_sort(F.flatten(F.transform(starts, at)))
+    return F.array_sort(F.flatten(F.transform(promising, at)))
 
 
 def _unsuppressed(detections: Column) -> Column:

@@ -14,6 +14,7 @@ from conftest import tables_dir
 from invented_corpus import corpus, no_documents, texts
 
 from airspace.llm import byte_bpe, license_scan, near_dedup, queries
+from airspace.llm.license_texts import SENTENCES
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -157,6 +158,25 @@ def test_every_license_name_is_found_by_itself(spark):
     assert [(text, labels) for (text, label), labels in found if label not in labels] == []
 
 
+def test_licenses_are_told_by_their_sentences(spark):
+    expected = [(label, sentence) for label, sentences in SENTENCES.items() for sentence in sentences]
+    found = labels_of(spark, [sentence.capitalize() for _, sentence in expected])
+    assert [(label, sentence, labels) for (label, sentence), labels in zip(expected, found) if label not in labels] == []
+
+
+def test_glued_versions_and_written_out_restrictions(spark):
+    statements = {
+        "GPLv3": "gpl-3", "Licensed under GPLv2+": "gpl-2", "LGPLv2.1": "lgpl-2.1", "under the AGPLv3": "agpl-3", "MPLv2": "mpl-2", "EUPLv1.2": "eupl-1.2",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa-4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd", "Creative Commons Attribution-NoDerivs-NonCommercial 1.0": "cc-by-nc-nd-1.0",
+        "Creative Commons Attribution Non-Commercial No Derivative Works": "cc-by-nc-nd", "Creative Commons Attribution-NonCommercial": "cc-by-nc",
+        "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd-4.0", "Creative Commons Attribution\u2013Share-Alike License 3.0": "cc-by-sa-3.0",
+        "Creative Commons BY-NC": "cc-by-nc", "Creative Commons ShareAlike 1.0": "cc-sa-1.0", "Creative Commons Zero": "cc0",
+        "https://creativecommons.org/licenses/by-nc-nd/4.0/": "cc-by-nc-nd-4.0",
+    }
+    assert labels_of(spark, statements) == [[label] for label in statements.values()]
+
+
 def test_the_mix_meets_the_targets(spark, corpus, texts):
     found = by_id(queries.source_mix(spark, corpus))
     sources = defaultdict(list)

@@ -34,8 +34,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     left_budget = F.sum("source_size").over(everything) * share - F.coalesce(F.sum("room").over(before), F.lit(0.0))
     left_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     levels = weighed.withColumn("ratio", F.col("room") / F.col("weight")).withColumn("level", left_budget / left_weight)
-    # The first source that isn't full sets the level for all after it.
-    open_level = F.min_by("level", F.when(F.col("ratio") > F.col("level"), F.col("ratio"))).over(everything)
+    # The first source that isn't full sets the level for all after it; theirs are lower, also where ratios tie.
+    open_level = F.max(F.when(F.col("ratio") > F.col("level"), F.col("level"))).over(everything)
     return levels.withColumn("open_level", open_level).select(
         "source", "source_size", F.least("room", F.col("open_level") * F.col("weight")).alias("target")
     )

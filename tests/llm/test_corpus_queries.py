@@ -13,7 +13,7 @@ import pytest
 from conftest import tables_dir
 from invented_corpus import corpus, no_documents, texts
 
-from airspace.llm import byte_bpe, license_scan, near_dedup, queries
+from airspace.llm import byte_bpe, license_scan, mixing, near_dedup, queries
 from airspace.llm.license_texts import SENTENCES
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -192,6 +192,16 @@ def test_the_mix_meets_the_targets(spark, corpus, texts):
     assert found == by_id(queries.source_mix(spark, corpus))
 
 
+@pytest.mark.parametrize(
+    "sizes, targets",
+    [([300, 100], [450, 150]), ([600] * 6, [1200, 500, 1000, 1200, 500, 1000]), ([300, 100, 200], [450, 150, 300])],
+)
+def test_sources_with_equal_room_share_the_whole_budget(spark, sizes, targets):
+    rows = spark.createDataFrame([(f"source {i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    found = mixing.source_targets(rows, (3, 1, 2), share=1.5, most_repeats=2).orderBy("source").collect()
+    assert [r.target for r in found] == pytest.approx(targets)
+
+
 def test_token_files_hold_every_document_in_order(spark, corpus, texts):
     from tokenizers import Tokenizer
 

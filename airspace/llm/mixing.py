@@ -64,34 +64,37 @@ def mix_sources(
     share: float = 1.5,
     most_repeats: int = 2,
     seed: int = 0,
+    row: str | None = None,
 ) -> DataFrame:
     """Queue ``sizes`` (``doc_id, source, size``) and tell what the mix takes.
 
     Returns one row per document and repeat, ``repeat`` counting from 0, with ``source, size,
     source_size, target, finish`` and ``taken``. Sorting the taken rows by ``finish`` gives the mix in
     order. The shuffle depends on the seed and the identifier alone, so reruns agree. A null size
-    counts as 0; documents of size 0 are taken along with their neighbours and add nothing.
+    counts as 0; documents of size 0 are taken along with their neighbours and add nothing. Where
+    identifiers are missing or repeated, ``row`` names a column that tells the rows apart; it is kept.
     """
+    own_row = [row] if row else []
     queue = sizes.select(
-        "doc_id", "source", F.coalesce("size", F.lit(0)).alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("shuffle")
+        "doc_id", "source", F.coalesce("size", F.lit(0)).alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("shuffle"), *own_row
     ).withColumn("slice", F.shiftrightunsigned("shuffle", 52).cast("int"))
     queue = queue.withColumn("shuffle", F.shiftleft("shuffle", 12))  # what is left decides within a slice
     parts = queue.groupBy("source", "slice").agg(F.sum("size").alias("part"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part").alias("source_size")), weights, share, most_repeats)
     own = targets.withColumnRenamed("source", "__source")
     bases = parts.join(own, F.col("source").eqNullSafe(F.col("__source"))).select("source", "slice", "source_size", "target", _sum_before("part", "source").alias("base"))
-    queued = _with_running_total(queue, "size", bases, ["source", "slice"], ["shuffle", "doc_id"])
+    queued = _with_running_total(queue, "size", bases, ["source", "slice"], ["shuffle", "doc_id", *own_row])
     copies = queued.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
     # A document counts at its middle, so that a source misses its target by half a document at most.
     middle = F.col("total") - F.col("size") / 2 + F.col("repeat") * F.col("source_size")
     timed = copies.select(
-        "doc_id", "source", "size", "source_size", "target", "repeat", "shuffle",
+        "doc_id", "source", "size", "source_size", "target", "repeat", "shuffle", *own_row,
         F.when(F.col("target") > 0, middle / F.col("target")).otherwise(F.lit(0.0)).alias("finish"),
     ).withColumn("slice", (F.col("finish") / (F.col("finish") + 1) * SLICES).cast("int"))  # late times, too, spread out
     spent = timed.groupBy("slice").agg(F.sum("size").alias("part")).select("slice", _sum_before("part").alias("base"))
     budget = targets.agg(F.sum("target").alias("budget"))
-    mixed = _with_running_total(timed, "size", spent.join(budget), ["slice"], ["finish", "shuffle", "doc_id", "repeat"])
+    mixed = _with_running_total(timed, "size", spent.join(budget), ["slice"], ["finish", "shuffle", "doc_id", *own_row, "repeat"])
     return mixed.select(
-        "doc_id", "source", "size", "source_size", "target", "repeat", "finish",
+        "doc_id", "source", "size", "source_size", "target", "repeat", "finish", *own_row,
         (F.col("total") - F.col("size") / 2 <= F.col("budget")).alias("taken"),
     )

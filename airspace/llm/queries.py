@@ -110,14 +110,20 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document a mix of one and a half times the corpus takes."""
-    sizes = document_sizes(read_table(spark, tables_dir, "documents"))
-    return mixing.mix_sources(sizes).groupBy("doc_id").agg(
+    """How many words of every document a mix of one and a half times the corpus takes.
+
+    Every row of ``documents`` has its own result, also where identifiers are missing or repeated.
+    """
+    sizes = document_sizes(read_table(spark, tables_dir, "documents")).withColumn("row", F.monotonically_increasing_id())
+    stored = f"{run_dir(spark, 'source_mix')}/sizes"  # row numbers must not change between uses
+    sizes.write.parquet(stored)
+    return mixing.mix_sources(spark.read.schema(sizes.schema).parquet(stored), row="row").groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
         F.first("size").alias("size"),
         F.first("source_size").alias("source_size"),
         F.first("target").alias("target"),
         F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken"),
-    )
+    ).drop("row")
 
 
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:

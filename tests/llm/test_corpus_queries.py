@@ -202,6 +202,14 @@ def test_sources_with_equal_room_share_the_whole_budget(spark, sizes, targets):
     assert [r.target for r in found] == pytest.approx(targets)
 
 
+def test_the_mix_has_a_result_for_every_row(spark, tmp_path):
+    rows = [(None, "one two", "a"), (None, "one two three", "a"), (7, "one", "a"), (7, "one two three four", "b"), (7, "one", "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.size) for r in found) == [(0, 2), (0, 3), (7, 1), (7, 1), (7, 4)]
+    assert all(r.taken in (0, r.size, 2 * r.size) for r in found)
+
+
 def test_token_files_hold_every_document_in_order(spark, corpus, texts):
     from tokenizers import Tokenizer
 

@@ -200,6 +200,11 @@ def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Rows without an identifier are linked with nothing and kept; rows that repeat an identifier and its
     text are kept or not together.
     """
+    return _label(docs, doc_id, text).drop("text_hash")
+
+
+def _label(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Labels with ``text_hash``, which tells rows apart that share an identifier."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     described = _stored(docs.mapInArrow(_describe, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"))
     sets = described.where("doc_id is not null and set_id is not null").groupBy("set_id").agg(
@@ -211,11 +216,12 @@ def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     named = _stored(placed.join(smallest, "component").select("set_id", "component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return described.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with the smallest identifier of their component, with all their columns."""
-    gone = label_near_duplicates(docs, doc_id, text).where(~F.col("kept")).select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, docs[doc_id] == F.col("__gone"), "left_anti")
+    gone = _label(docs, doc_id, text).where(~F.col("kept")).select(F.col("doc_id").alias("__gone"), F.col("text_hash").alias("__text_hash"))
+    same = (docs[doc_id] == F.col("__gone")) & (F.xxhash64(docs[text]) == F.col("__text_hash"))
+    return docs.join(gone, same, "left_anti")

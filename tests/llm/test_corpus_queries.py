@@ -107,6 +107,12 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(spark, corpus,
     }
 
 
+def test_a_repeated_identifier_does_not_take_other_texts_along(spark):
+    copied, other = (" ".join(f"{word}{i}" for i in range(60)) for word in ("copied", "other"))
+    docs = spark.createDataFrame([(3, copied), (7, copied + " end"), (7, other), (8, None)], "doc_id long, text string")
+    assert {tuple(r) for r in near_dedup.drop_near_duplicates(docs).collect()} == {(3, copied), (7, other), (8, None)}
+
+
 def test_sketches_estimate_similarity_whatever_the_sets_size():
     draw = np.random.default_rng(1)
     for size in (4, 40, 4000):

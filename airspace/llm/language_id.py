@@ -22,36 +22,39 @@ _KNOWN_SCORES = 8_000_000
 _LETTERS = regex.compile(r"\p{L}+")
 
 
-def _counted(words: DataFrame, least: int) -> DataFrame:
-    return words.groupBy("item", "lang").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def _counted(words: DataFrame) -> DataFrame:
+    return words.groupBy("item", "lang", "least").agg(F.sum("n").alias("n")).where("n >= least").drop("least")
 
 
 def learn_languages(
     docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-    most_docs: int = 1000, most_languages: int = 500, least_count: int = 3,
+    most_docs: int = 1000, most_docs_in_all: int = 500_000, least_count: int = 3,
 ) -> pa.Table:
     """Counts of words and n-grams by language: ``item, lang, n``, an n-gram marked by its length.
 
-    Learns from about ``most_docs`` documents of each of the ``most_languages`` commonest languages, chosen
-    by a hash of the identifier, and keeps what occurs ``least_count`` times; so the model's size is bounded
-    whatever that of the corpus.
+    Learns every language, from about ``most_docs`` documents of each, or fewer where there are so many
+    languages that this would exceed ``most_docs_in_all``. Documents are chosen by a hash of the identifier.
+    Keeps what occurs ``least_count`` times, and all there is of languages with no more documents than that.
     Rows without a language or text are left out.
     """
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = usable.groupBy(F.col(lang).alias("__lang")).agg(F.count("*").alias("__docs"))
-    shares = sizes.orderBy(F.desc("__docs"), "__lang").limit(most_languages).withColumn("__share", most_docs / F.col("__docs"))
+    each = F.least(F.lit(float(most_docs)), most_docs_in_all / F.col("__languages"))
+    shares = sizes.crossJoin(sizes.agg(F.count("*").alias("__languages"))).select(
+        "__lang", (each / F.col("__docs")).alias("__share"), F.when(F.col("__docs") <= least_count, 1).otherwise(least_count).alias("least")
+    )
     draw = F.pmod(F.xxhash64(F.lit("languages"), doc_id), F.lit(1_000_000)) / 1_000_000
     sample = usable.join(F.broadcast(shares), F.col(lang) == F.col("__lang")).where(draw < F.col("__share"))
     found = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)")))
-    words = sample.select(F.col(lang).alias("lang"), found.alias("item")).groupBy("item", "lang").agg(F.count("*").alias("n"))
+    words = sample.select(F.col(lang).alias("lang"), "least", found.alias("item")).groupBy("item", "lang", "least").agg(F.count("*").alias("n"))
     grams = []
     for length in range(1, LONGEST_GRAM + 1):
         marked = F.concat(F.lit("<"), "item", F.lit(">"))
         starts = F.sequence(F.lit(1), F.length(marked) - length + 1)
         cut = F.when(F.length(marked) >= length, F.transform(starts, lambda i: F.concat(F.lit(f"{length}:"), F.substring(marked, i, F.lit(length)))))
         grams.append(F.coalesce(cut, F.array().cast("array<string>")))
-    pieces = words.select(F.explode(F.flatten(F.array(*grams))).alias("item"), "lang", "n")
-    return _counted(words, least_count).union(_counted(pieces, least_count)).toArrow()
+    pieces = words.select(F.explode(F.flatten(F.array(*grams))).alias("item"), "lang", "least", "n")
+    return _counted(words).union(_counted(pieces)).toArrow()
 
 
 class LanguageModel:

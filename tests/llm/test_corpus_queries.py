@@ -13,7 +13,7 @@ import pytest
 from conftest import tables_dir
 from invented_corpus import corpus, no_documents, texts
 
-from airspace.llm import byte_bpe, license_scan, mixing, near_dedup, queries
+from airspace.llm import byte_bpe, language_id, license_scan, mixing, near_dedup, queries
 from airspace.llm.license_texts import SENTENCES
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -244,6 +244,14 @@ def test_top_k_is_that_of_all_products(spark, tmp_path):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_every_labelled_language_is_learned(spark):
+    docs = spark.range(520).selectExpr("id doc_id", "concat('l', id) lang", "translate(concat('word', id), '0123456789', 'abcdefghij') text")
+    counts = language_id.learn_languages(docs)
+    assert len(set(counts["lang"].to_pylist())) == 520
+    found = docs.where("doc_id % 100 = 19").select("lang", language_id.identify_language("text", counts)["lang"].alias("found"))
+    assert all(r.lang == r.found for r in found.collect())
+
+
 def test_held_out_quality_and_language(spark):
     folder = tables_dir("sf0.01")
     truth = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null")

@@ -6,19 +6,25 @@ whole tables and whole texts, and derives small checkable columns from an operat
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspace.llm import (
     byte_bpe,
+    conversation_repair,
     exact_dedup,
+    hard_negatives,
     language_id,
     license_scan,
     mixing,
     near_dedup,
+    packing,
     quality,
     substring_dedup,
     token_files,
@@ -103,6 +109,51 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def damaged_turns(conversations: DataFrame) -> DataFrame:
+    """Conversations with one turn in four dropped, emptied, cut short, repeated or given another role."""
+    turns = conversations.select("conv_id", "turn", *(F.coalesce(x, F.lit(" ")).alias(x) for x in ("role", "text")))
+    key = F.concat_ws(":", "conv_id", F.coalesce(F.col("turn").cast("long").cast("string"), F.lit(" ")))
+    damage = F.crc32(key.cast("binary")) % 20
+    text = F.when(damage == 1, "").when(damage == 2, F.regexp_replace("text", "[.!?]", "")).otherwise(F.col("text"))
+    return turns.where(damage != 0).select(
+        "conv_id", "turn", F.when(damage == 4, "user").otherwise(F.col("role")).alias("role"), text.alias("text"),
+        F.explode(F.when(damage == 3, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("copy"),
+    )
+
+
+def _conversation_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest of every conversation, whose turns come in order; only the digest is held."""
+    owner = digest = None
+    for batch in batches:
+        done = []
+        for conv_id, role, text in zip(*(batch[x].to_pylist() for x in ("conv_id", "role", "text"))):
+            if conv_id != owner:
+                done.append((owner, digest))
+                owner, digest = conv_id, hashlib.sha256()
+            else:
+                digest.update(b"\n")
+            digest.update(f"{role}:{text}".encode())
+        yield _digest_rows(done)
+    yield _digest_rows([(owner, digest)])
+
+
+def _digest_rows(done: list[tuple]) -> pa.RecordBatch:
+    done = [(owner, digest.hexdigest()) for owner, digest in done if digest]
+    return pa.record_batch([pa.array([x for x, _ in done], pa.int64()), pa.array([x for _, x in done], pa.string())], names=["conv_id", "repaired_sha256"])
+
+
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damage the conversations in a fixed way, repair their structure, and report faults, edits and the result."""
+    conversations = read_table(spark, tables_dir, "conversations")
+    report, turns = conversation_repair.repair_conversations(damaged_turns(conversations))
+    in_order = turns.repartition("conv_id").sortWithinPartitions("conv_id", "section", "position")
+    digests = in_order.mapInArrow(_conversation_digests, "conv_id long, repaired_sha256 string")
+    numbers = {x: 0 for x in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")}
+    nothing = numbers | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    every = conversations.select("conv_id").distinct().join(report, "conv_id", "left").join(digests, "conv_id", "left")
+    return every.fillna(nothing).select("conv_id", *nothing)
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Number of words of every document."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -135,13 +186,34 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder, with_ids=False)
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens, and deal those into training steps."""
+    definition = tokenizer_file("word_bpe_49k.json").read_text()
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), definition, end_id=1)
+    stored = f"{run_dir(spark, 'packing')}/pieces"
+    pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(stored)
+    return packing.balance_steps(spark.read.parquet(stored)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step"
+    )
+
+
+def usable_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
+    """``embeddings`` with whole components ``floor(scale * x)`` as ``vector``, without vectors that lack any."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    return embeddings.where(F.col("embedding").isNotNull() & usable).withColumn("vector", whole)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; a seventh of the labels is shifted to act as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = usable_vectors(read_table(spark, tables_dir, "embeddings"), 256).select("vec_id", label.alias("label"), "vector")
+    return hard_negatives.mine_hard_negatives(vectors.where("vec_id % 50 = 0"), vectors)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best partners of every twentieth vector, components in 64ths."""
-    component = lambda x: x.cast("double")
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = read_table(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & usable).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(component(x) * 64)).alias("vector")
-    )
+    vectors = usable_vectors(read_table(spark, tables_dir, "embeddings"), 64).select("vec_id", "vector")
     return top_k_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 

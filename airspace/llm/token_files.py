@@ -43,17 +43,20 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian integers of ``width`` bytes."""
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self._known]
-        if new:
+        found = list(map(self._known.get, words))
+        if None in found:
             if len(self._known) > _KNOWN_WORDS:
-                self._known, new = {}, list(dict.fromkeys(words))
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
-        return b"".join(map(self._known.__getitem__, words))
+                self._known, found = {}, [None] * len(words)
+            new = list({word: None for word, ids in zip(words, found) if ids is None})
+            for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self._known[word] = np.array(encoded.ids, dtype=f"<u{self.width}").tobytes()
+            found = map(self._known.__getitem__, words)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a definition, kept with its known words for a worker's later tasks."""
     return WordTokenizer(definition)
 
 
@@ -77,7 +80,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = word_tokenizer(definition)
         end = int(end_id).to_bytes(tokenizer.width, "little")
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"

@@ -217,7 +217,8 @@ def encode_bpe(text: Column | str, vocabulary: bytes, pattern: str = SPLIT_PATTE
         offsets = np.concatenate([[0], np.cumsum(counts)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    return encode(F.col(text) if isinstance(text, str) else text)
+    # Marked so that the optimizer never repeats the work for each use of the ids.
+    return encode.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def decode_bpe(ids: Column | str, vocabulary: bytes) -> Column:

@@ -7,8 +7,8 @@ each coordinate with the probability of the sets' similarity, as closely concent
 hash function per coordinate.
 
 Sets that agree in a band of coordinates meet in a bucket. Members are not paired with each other: each
-is first compared with one pivot that its buckets have in common, and only what is still apart in a
-bucket is compared further. Every link is confirmed on the full shingle sets of both texts.
+is first compared with one pivot that its buckets have in common, and what is still apart in a bucket is
+compared further only where it shares rare shingles. Every link is confirmed on the full shingle sets of both texts.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airspace.llm.words import mix, numbered_hashes, sequence_hashes, slices, split_words
+from airspace.llm.words import mix, numbered_hashes, places_of, sequence_hashes, slices, split_words
 from airspace.sources.tables import run_dir
 
 SHINGLE_WORDS = 5
@@ -29,6 +29,8 @@ COORDINATES = 128
 #: At a similarity of 0.75, 32 bands of 4 coordinates all differ for 5 pairs in a million.
 BAND = 4
 _EMPTY = np.uint64(2**64 - 1)
+_CHUNKS_PER_PARTITION = 4
+_NOTHING_EARLY = pa.table({x: pa.array([], pa.int64()) for x in ("shingle", "set_id", "component", "size", "reach")} | {"first": pa.array([], pa.bool_())})
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +155,75 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
+def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of different components that can be similar enough, and few others.
+
+    Shingles are ordered from the rarest to the most frequent one. The first shingle that two similar sets
+    share stands early in both, or too few would follow it: within the first seventh of the smaller set and
+    the first quarter of the larger one. So texts that share a template, but not enough of it, never meet:
+    their own shingles fill the early places. ``sets`` has ``set_id, n_shingles, text, component``.
+    """
+    chunks = _CHUNKS_PER_PARTITION * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = sets.withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.lit(chunks)).cast("int"))
+    counts = sets.select("chunk", "text").groupBy("chunk").applyInArrow(_count_shingles, "chunk int, shingle long, held long")
+    total = F.sum("held").over(Window.partitionBy("shingle"))  # a row for each chunk at most
+    shared = counts.withColumn("total", total).where("total > 1").select("chunk", "shingle", "total")
+    early = _stored(
+        sets.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
+            _early_shingles, "shingle long, set_id long, component long, size long, reach long, first boolean"
+        )
+    )
+
+    # Where most sets of a shingle are linked already, only the others are held against them.
+    main = early.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")
+    )
+    early = _stored(early.join(main.where("n > 1").drop("n"), "shingle").withColumn("outside", F.expr("component != main")).drop("main"))
+    smaller, larger = (early.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in early.columns[1:])) for side in "ab")
+    smaller = smaller.where("first_a")
+    can_be_similar = (
+        "component_a != component_b and (size_a < size_b or size_a = size_b and set_id_a < set_id_b) "
+        f"and least(reach_a, reach_b) * {100 + LEAST_PERCENT} >= (size_a + size_b) * {LEAST_PERCENT}"
+    )
+    met = smaller.where("outside_a").join(larger, "shingle").where(can_be_similar).select("set_id_a", "set_id_b")
+    met = met.union(smaller.where("not outside_a").join(larger.where("outside_b"), "shingle").where(can_be_similar).select("set_id_a", "set_id_b"))
+    return met.distinct().toDF("a", "b")
+
+
+def _count_shingles(own: pa.Table) -> pa.Table:
+    """Every shingle of a chunk of texts, and how many of the texts hold it."""
+    found = [shingle_sets(part["text"])[1] for batch in own.to_batches() for part in slices(batch, "text")]
+    shingles, held = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+    return pa.table({"chunk": np.full(len(held), own["chunk"][0].as_py(), np.int32), "shingle": shingles.view(np.int64), "held": held})
+
+
+def _early_shingles(own: pa.Table, shared: pa.Table) -> pa.Table:
+    """Shared shingles at the early places of each text, with the number of shingles from there on."""
+    order = np.argsort(shared["shingle"].to_numpy().view(np.uint64))
+    known, totals = shared["shingle"].to_numpy().view(np.uint64)[order], shared["total"].to_numpy()[order]
+    parts = []
+    for batch in own.to_batches():
+        for part in slices(batch, "text"):
+            rows, hashes = shingle_sets(part["text"])
+            place = places_of(hashes, known)
+            total = np.where(place >= 0, totals[place], 1) if len(known) else np.ones(len(rows), np.int64)
+            order = np.lexsort((hashes, total, rows))
+            rows, hashes, total = rows[order], hashes[order], total[order]
+            size = np.bincount(rows, minlength=part.num_rows)
+            reach = (np.cumsum(size)[rows] - np.arange(len(rows)))
+            early = np.flatnonzero((total > 1) & (reach * 100 >= size[rows] * LEAST_PERCENT))
+            rows, reach = rows[early], reach[early]
+            parts.append(pa.table({
+                "shingle": hashes[early].view(np.int64),
+                "set_id": part["set_id"].take(pa.array(rows)),
+                "component": part["component"].take(pa.array(rows)),
+                "size": size[rows],
+                "reach": reach,
+                "first": reach * (100 + LEAST_PERCENT) >= size[rows] * 2 * LEAST_PERCENT,
+            }))
+    return pa.concat_tables(parts) if parts else _NOTHING_EARLY
+
+
 def _link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Components of the distinct shingle sets."""
     members = _stored(sets.select("set_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")))
@@ -179,16 +250,11 @@ def _link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     links = _confirm(apart.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct(), texts)
     components = connected_components(components.union(links))
 
-    # Last, all that is outside a bucket's main component against the bucket's other components.
-    placed = _stored(_with_component(buckets.select("bucket", "set_id", "size"), components))
-    main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")
-    )
-    outside = placed.join(main.where("n > 1").drop("n"), "bucket").where("component != main").toDF("bucket", "a", "size_a", "component_a", "main")
-    others = placed.toDF("bucket", "b", "size_b", "component_b")
-    rest = outside.join(others, "bucket").where("component_a != component_b and (component_b = main or a < b)").where(_near_in_size("size_a", "size_b"))
-    pairs = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return connected_components(components.union(_confirm(pairs, texts)))
+    # Last, sets that still share a bucket with another component, through the rare shingles they have in common.
+    placed = _with_component(buckets.select("bucket", "set_id"), components).select("bucket", "set_id", "component")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    apart = placed.join(mixed, "bucket", "left_semi").select("set_id", "component").distinct()
+    return connected_components(components.union(_confirm(pairs_by_rare_shingles(texts.join(apart, "set_id")), texts)))
 
 
 def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airspace.llm.words import Words, sequence_hashes, slices, split_words
+from airspace.llm.words import Words, places_of, sequence_hashes, slices, split_words
 
 PERIOD = 7
 #: Every difference modulo the period is one between two of these.
@@ -50,21 +50,16 @@ def _ends_of_runs(keys: list[np.ndarray], owners: list[np.ndarray]) -> tuple[np.
 
 
 def _anchors(words: Words, before: np.ndarray, left: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the anchors, and their hashes."""
+    """Positions of the anchors, and their hashes.
+
+    A hash that two anchors share by chance costs some work but changes no result, so 48 bits suffice.
+    """
     length = window - PERIOD + 1
-    hashes = sequence_hashes(words.hashes, length)
+    hashes = sequence_hashes(words.hashes, length) >> np.uint64(16)
     at = np.flatnonzero(np.isin(before % PERIOD, COVER) & (left >= length))
     return at, hashes[at]
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Place of each value in ``ordered``, or -1."""
-    if not len(ordered):
-        return np.full(len(values), -1)
-    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[place] == values, place, -1)
-
-
 def _rows(chunk: int, keys: np.ndarray, first: np.ndarray, last: np.ndarray, with_first: bool) -> pa.Table:
     columns = {"key": keys.view(np.int64), "chunk": np.full(len(keys), chunk, np.int32), "several": first != last}
     return pa.table(columns | ({"first": first} if with_first else {}))
@@ -98,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "d
         for part, words, before, left in _parts(own) if own.num_rows else ():
             at, hashes = _anchors(words, before, left, window)
             hits = np.zeros(len(before) + PERIOD + 1, dtype=np.int64)
-            hits[at[_among(hashes, wanted) >= 0] + 1] = 1
+            hits[at[places_of(hashes, wanted) >= 0] + 1] = 1
             hits = np.cumsum(hits)
             starts = np.flatnonzero((left >= window) & (hits[PERIOD : PERIOD + len(left)] > hits[: len(left)]))
             keys.append(sequence_hashes(words.hashes, window)[starts])
@@ -112,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "d
         for part, words, _, left in _parts(own) if own.num_rows else ():
             ids = part["doc_id"].to_numpy()
             starts = np.flatnonzero(left >= window)
-            place = _among(sequence_hashes(words.hashes, window)[starts], wanted)
+            place = places_of(sequence_hashes(words.hashes, window)[starts], wanted)
             known = place >= 0
             starts, place = starts[known], place[known]
             starts = starts[owners[place] < ids[words.row_of_word()[starts]]] if len(starts) else starts
@@ -137,8 +132,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "d
     windows = rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
         list_windows, "key long, chunk int, several boolean, first long"
     )
-    owned = windows.select("chunk", "key", several.alias("several"), F.min("first").over(same_key).alias("owner"))
-    owned = owned.where("several").select("chunk", "key", "owner")
+    # A chunk needs no window that only the owner itself has there.
+    owned = windows.withColumn("owner", F.min("first").over(same_key)).where("first > owner or several").select("chunk", "key", "owner")
     return rows.groupBy("chunk").cogroup(owned.groupBy("chunk")).applyInArrow(
         take_out, "doc_id long, text string, n_words long, n_removed long"
     )

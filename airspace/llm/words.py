@@ -116,6 +116,14 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def places_of(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Place of each value in ``ordered``, or -1."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[place] == values, place, -1)
+
+
 def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece has about ``most_bytes`` of text, or is a single row."""
     if not batch.num_rows:

@@ -44,6 +44,11 @@ def test_an_empty_table_gives_no_rows(spark, no_documents, query):
     assert getattr(queries, query)(spark, no_documents).count() == 0
 
 
+def test_texts_are_encoded_once(spark, corpus):
+    plan = queries.byte_bpe_round_trip(spark, corpus)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encode(text") == 1
+
+
 def test_token_ids_are_those_of_the_usual_encoder(spark, corpus, texts):
     import tiktoken
 
@@ -107,6 +112,31 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(spark, corpus,
     }
 
 
+def test_links_between_texts_of_one_large_template_are_all_found(spark):
+    """Two texts of a pair are 0.766 alike, texts of different pairs 0.733 at most."""
+    draw = np.random.default_rng(3)
+    invent = lambda count: " ".join(f"{x:x}" for x in draw.integers(0, 2**40, count))
+    template, texts = invent(400), []
+    for _ in range(60):
+        both = invent(14)
+        texts += [f"{template} {both} {invent(62)}" for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.label_near_duplicates(docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(120)}
+
+
+def test_rare_shingles_bring_few_pairs_together(spark):
+    """Half of each text is a shared template: only the similar pair meets, however many texts there are."""
+    draw = np.random.default_rng(4)
+    invent = lambda count: " ".join(f"{x:x}" for x in draw.integers(0, 2**40, count))
+    template = invent(100)
+    texts = [f"{template} {invent(100)}" for _ in range(50)]
+    texts.append(texts[-1] + " end")
+    sets = [(i, 196 + i // 50, text, i) for i, text in enumerate(texts)]
+    pairs = near_dedup.pairs_by_rare_shingles(spark.createDataFrame(sets, "set_id long, n_shingles long, text string, component long"))
+    assert [tuple(r) for r in pairs.collect()] == [(49, 50)]
+
+
 def test_a_repeated_identifier_does_not_take_other_texts_along(spark):
     copied, other = (" ".join(f"{word}{i}" for i in range(60)) for word in ("copied", "other"))
     docs = spark.createDataFrame([(3, copied), (7, copied + " end"), (7, other), (8, None)], "doc_id long, text string")

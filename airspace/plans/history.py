@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspace.operators import history as h
-from airspace.operators import models, proximity, sketches
+from airspace.operators import flights, models, proximity, sketches
 from airspace.sources.keyed import KeyedTable
 from airspace.sources.tables import read_table, run_dir
 from airspace.sources.topics import SNAPSHOT_TOPICS, read_topic_files, write_topic_files
@@ -193,3 +193,13 @@ def box_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def velocity_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid speeds scored against each aircraft's profile, anomalous ones flagged."""
     return models.velocity_outliers(_states(spark, tables_dir))
+
+
+def flight_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per flight with its callsign, times, distance and the geofences it passed."""
+    return flights.flight_log(_states(spark, tables_dir), read_table(spark, tables_dir, "geofences"))
+
+
+def shared_transponder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that several aircraft share, found by jumps that no aircraft could fly."""
+    return flights.shared_transponders(_states(spark, tables_dir))

@@ -51,9 +51,9 @@ def geofence_index(boxes: DataFrame) -> Column:
         cells = F.flatten(F.transform(rows, lambda r: F.transform(across, lambda c: r * columns + c + first)))
         entered = cells if entered is None else F.when(F.size(rows) * F.size(across) <= MOST_CELLS, cells).otherwise(entered)
     there = boxes.where("lat_min <= lat_max").select(F.explode(entered).alias("cell"), F.struct(*boxes.columns).alias("box"))
-    listed = there.groupBy("cell").agg(F.sort_array(F.collect_list("box")).alias("boxes"))
-    cells = boxes.sparkSession.range(n_cells).join(listed, F.col("id") == F.col("cell"), "left").select("id", "boxes")
-    ordered = F.sort_array(F.collect_list(F.struct("id", "boxes")))
+    every = boxes.sparkSession.range(0, n_cells, 1, 1).select(F.col("id").cast("int").alias("cell"), F.lit(None).alias("box"))
+    cells = there.union(every).groupBy("cell").agg(F.collect_list("box").alias("boxes"))  # nulls are not collected
+    ordered = F.sort_array(F.collect_list(F.struct("cell", "boxes")))
     return cells.agg(F.transform(ordered, lambda c: c["boxes"])).scalar()
 
 

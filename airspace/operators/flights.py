@@ -88,8 +88,9 @@ def flight_log(states: DataFrame, geofences: DataFrame) -> DataFrame:
 
     Only states with a position on Earth count, replayed rows once.
     """
-    located = with_geofences(states.where(_on_earth()), geofences, "fences").withColumn("cs", normalise_callsign(F.col("callsign")))
-    flights = number_flights(aircraft_hours(located, ["latitude", "longitude", "cs", "fences"])).groupBy("icao24", "flight").agg(
+    located = states.where(_on_earth()).withColumn("cs", normalise_callsign(F.col("callsign")))
+    numbered = number_flights(aircraft_hours(located, ["latitude", "longitude", "cs"]))
+    flights = with_geofences(numbered, geofences, "fences").groupBy("icao24", "flight").agg(
         F.max("cs").alias("callsign"),
         F.min("snapshot_ts").alias("start_ts"),
         F.max("snapshot_ts").alias("end_ts"),

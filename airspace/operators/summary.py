@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airspace.functions.geo import FRANCE, Box, StoredBox
+from airspace.functions.geo import FRANCE, Box, StoredBox, positioned
+from airspace.functions.geofences import boxes_near, geofence_index
 from airspace.schema import MESSAGE_KEYS
 
 
@@ -164,32 +165,53 @@ def box_stats(states: Column, box: Box | StoredBox) -> Column:
     )
 
 
-def per_box(
-    snapshots: DataFrame, boxes: DataFrame, keys: Sequence[str] = MESSAGE_KEYS, with_fastest: bool = True
-) -> DataFrame:
+def per_box(snapshots: DataFrame, boxes: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """One row per well-formed snapshot and box: in-box count and fastest in-box aircraft.
 
-    ``boxes`` has the columns of ``geofences``. The list is one array value that every snapshot is
-    held against, so the plan does not grow with it and no states are shuffled. Without
-    ``with_fastest`` only the counts are computed.
+    ``boxes`` has the columns of ``geofences``. Each state is held against the boxes near it, found
+    through an index, so the work does not grow with states times boxes. All states found are sorted by
+    box, the fastest first and then in list order, with an end mark for every box, so boxes without
+    states are counted too. No states are shuffled.
     """
-    listed = boxes.agg(F.sort_array(F.collect_list(F.struct("name", *(c for c in boxes.columns if c != "name"))))).scalar()
-
-    def entry(row: Column) -> Column:
-        box = StoredBox(row)
-        if not with_fastest:
-            count = F.size(box_flights(F.col("states"), box)).cast("long")
-            return F.struct(row["name"].alias("geofence"), count.alias("flight_count"))
-        return F.struct(row["name"].alias("geofence"), box_stats(F.col("states"), box).alias("stats"))
-
-    held = snapshots.where(~F.col("is_malformed")).select(*keys, "states", listed.alias("boxes"))
-    found = held.select(*keys, F.inline(F.transform("boxes", entry)))
-    if not with_fastest:
-        return found
-    return found.select(
-        *keys,
-        "geofence",
-        "stats.flight_count",
-        F.col("stats.fastest.callsign").alias("fastest_callsign"),
-        F.col("stats.fastest.velocity").alias("fastest_velocity"),
+    keys = list(keys)
+    names = boxes.agg(F.collect_list("name")).scalar()
+    held = snapshots.where(~F.col("is_malformed")).select(
+        *keys, "states", geofence_index(boxes).alias("index"), names.alias("names")
     )
+    present = snapshots.schema["states"].dataType.elementType.fieldNames()
+
+    def value(s: Column, name: str, kind: str) -> Column:
+        return s[name] if name in present else F.lit(None).cast(kind)
+
+    def in_boxes(s: Column, i: Column) -> Column:
+        v = value(s, "velocity", "double")
+        moving = v.isNotNull() & ~F.isnan(v) & (v > 0)
+        rest = [
+            F.when(moving, 0).otherwise(1).alias("order"),
+            F.when(moving, -v).alias("slowness"),
+            i.alias("pos"),
+            value(s, "callsign", "string").alias("callsign"),
+        ]
+        lat, lon = s["latitude"], s["longitude"]
+        near = F.when(positioned(lat, lon), boxes_near(F.col("index"), lat, lon))
+        holding = F.filter(F.coalesce(near, F.array()), lambda box: StoredBox(box).contains(lat, lon))
+        return F.transform(holding, lambda box: F.struct(box["name"].alias("geofence"), *rest))
+
+    end = [F.lit(2).alias("order"), F.lit(None).cast("double").alias("slowness"), F.lit(0).alias("pos"), F.lit(None).cast("string").alias("callsign")]
+    ends = F.transform("names", lambda name: F.struct(name.alias("geofence"), *end))
+    # Generators keep the optimizer from repeating the sort for each use.
+    found = held.select(*keys, F.inline(F.array(F.struct(F.sort_array(F.concat(F.flatten(F.transform("states", in_boxes)), ends)).alias("found")))))
+    last = F.filter(F.sequence(F.lit(0), F.size("found") - 1), lambda i: F.get("found", i)["order"] == 2)
+    found = found.select(*keys, F.inline(F.array(F.struct(F.col("found"), last.alias("last")))))
+
+    def entry(at: Column, i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get("last", i - 1) + 1)
+        first = F.get("found", start)
+        return F.struct(
+            first["geofence"].alias("geofence"),
+            (at - start).cast("long").alias("flight_count"),
+            F.when(first["order"] == 0, first["callsign"]).alias("fastest_callsign"),
+            F.when(first["order"] == 0, -first["slowness"]).alias("fastest_velocity"),
+        )
+
+    return found.select(*keys, F.inline(F.transform("last", entry)))

@@ -203,3 +203,13 @@ def flight_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_transponder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses that several aircraft share, found by jumps that no aircraft could fly."""
     return flights.shared_transponders(_states(spark, tables_dir))
+
+
+def hotspot_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every positioned state with its traffic hot spot, learned without the last day."""
+    return models.assign_hotspots(_states(spark, tables_dir))
+
+
+def box_count_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The FRANCE box occupancy forecast, scored on a final day that it has not seen."""
+    return models.backtest_forecast(_states(spark, tables_dir))

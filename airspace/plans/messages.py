@@ -88,9 +88,9 @@ def fastest_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame
 def multi_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aircraft count in every named geofence for every message, zeros included."""
     boxes = read_table(spark, tables_dir, "geofences")
-    return summary.per_box(
-        snapshots(spark, tables_dir, ("longitude", "latitude")), boxes, with_fastest=False
-    ).select(*MESSAGE_KEYS, "geofence", "flight_count")
+    return summary.per_box(snapshots(spark, tables_dir, ("longitude", "latitude")), boxes).select(
+        *MESSAGE_KEYS, "geofence", "flight_count"
+    )
 
 
 def multi_box_fastest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def test_any_number_of_geofences(spark):
     limits = [F.lit(x).cast("double").alias(n) for n, x in (("lat_min", 0), ("lat_max", 2), ("lon_min", 0), ("lon_max", 2))]
     boxes = spark.range(1001).select(F.col("id").cast("string").alias("name"), *limits, *edges)
     value = '{"timestamp":1,"states":[{"latitude":1,"longitude":2},{"latitude":3,"longitude":1}]}'
-    found = summary.per_box(decode.decode_snapshots(messages(spark, [value]), keys=KEYS), boxes, KEYS, with_fastest=False)
+    found = summary.per_box(decode.decode_snapshots(messages(spark, [value]), keys=KEYS), boxes, KEYS)
     assert found.where("flight_count = 1").select("geofence").distinct().count() == 1001
 
 

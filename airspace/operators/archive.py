@@ -44,7 +44,7 @@ def archive_rows(summaries: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> Da
 
 
 def _parsed_columns() -> dict[str, Column]:
-    inner = F.regexp_replace(F.regexp_replace(F.col("names"), r"^\{", ""), r"\}$", "")
+    inner = F.regexp_replace(F.regexp_replace(F.col("names"), r"^\{", ""), r"\}\z", "")
     parts = F.when(F.length(inner) == 0, F.array().cast("array<string>")).otherwise(
         F.transform(F.split(inner, ",", -1), lambda x: F.when(x != "null", x))
     )
@@ -53,7 +53,7 @@ def _parsed_columns() -> dict[str, Column]:
     return {
         "names_list": names_list,
         "name_count": F.when(names_list.isNotNull(), F.size(names_list)).cast("int"),
-        "number_value": F.when(number.rlike(r"^[0-9]+$"), number.try_cast("bigint")),
+        "number_value": F.when(number.rlike(r"^[0-9]+\z"), number.try_cast("bigint")),
         "highest": F.when(F.col("highest") != "null", F.col("highest")),
     }
 

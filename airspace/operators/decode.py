@@ -237,16 +237,18 @@ def state_struct_from_columns(prefix: str = "") -> Column:
 def assemble_snapshots(states: DataFrame, group_keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Gather flat state rows into one row per snapshot with states ordered by ``pos``.
 
-    Repeated rows of one ``(snapshot_id, pos)`` are collapsed first. The list of one snapshot is
+    Repeated rows of one ``(snapshot_id, pos)`` are collapsed first. A row without ``pos`` stands for an
+    empty snapshot, as ``flatten_states`` writes it, and gives an empty list. The list of one snapshot is
     bounded by the size of one whole-sky poll, so collecting it per group is safe; grouping is
     on the snapshot key, so the work spreads over snapshots.
     """
     keys = list(group_keys)
     distinct = states.dropDuplicates([*keys, "pos"])
+    state = F.when(F.col("pos").isNotNull(), F.struct(F.col("pos"), state_struct_from_columns().alias("s")))
     return distinct.groupBy(*keys).agg(
         F.first("snapshot_ts").alias("snapshot_ts"),
         F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col("pos"), state_struct_from_columns().alias("s")))),
+            F.array_sort(F.collect_list(state)),
             lambda x: x["s"],
         ).alias("states"),
     )

@@ -419,7 +419,7 @@ def _failed_checks() -> Column:
         ("lat_range", finite(lat) & ((lat < -90) | (lat > 90))),
         ("lon_range", finite(lon) & ((lon < -180) | (lon > 180))),
         ("bad_velocity", v.isNotNull() & (F.isnan(v) | (v < 0))),
-        ("bad_icao24", ~F.coalesce(F.col("icao24").rlike("^[0-9a-f]{6}$"), F.lit(False))),
+        ("bad_icao24", ~F.coalesce(F.col("icao24").rlike(r"^[0-9a-f]{6}\z"), F.lit(False))),
         ("alt_disagree", finite(baro) & finite(geo) & (F.abs(baro - geo) > 500)),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))

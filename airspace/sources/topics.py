@@ -98,15 +98,15 @@ def write_topic(
     return None
 
 
-def write_topic_files(records: DataFrame, path: str, topic: str, key: str = MESSAGE_KEY) -> None:
-    """Append ``value`` rows as topic records to a Parquet folder that stands in for a topic.
+def topic_records(records: DataFrame, topic: str, key: str = MESSAGE_KEY) -> DataFrame:
+    """``value`` rows as the records a topic holds.
 
     Rows get the record columns of the Kafka source: the constant key, the value as bytes, the
     topic name, and the source coordinates when ``records`` carries ``partition``/``offset``
-    (else null). Readers use ``read_topic_files``.
+    (else null).
     """
     cols = set(records.columns)
-    out = records.select(
+    return records.select(
         F.lit(key).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
@@ -115,4 +115,11 @@ def write_topic_files(records: DataFrame, path: str, topic: str, key: str = MESS
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(path)
+
+
+def write_topic_files(records: DataFrame, path: str, topic: str, key: str = MESSAGE_KEY) -> None:
+    """Append ``value`` rows as topic records to a Parquet folder that stands in for a topic.
+
+    Readers use ``read_topic_files``.
+    """
+    topic_records(records, topic, key).write.mode("append").parquet(path)

@@ -34,7 +34,7 @@ from airspace.sources.keyed import (
     write_epoch,
 )
 from airspace.sources.tables import materialize
-from airspace.sources.topics import MESSAGE_KEY, RESULT_TOPIC, SNAPSHOT_TOPICS, write_topic
+from airspace.sources.topics import MESSAGE_KEY, RESULT_TOPIC, SNAPSHOT_TOPICS, topic_records, write_topic
 
 # Analysis micro-batch interval, in seconds.
 ANALYSIS_TRIGGER_S = 2
@@ -92,12 +92,14 @@ def snapshot_stream_analysis(
     topics: Sequence[str] = SNAPSHOT_TOPICS,
     kafka_servers: str | None = None,
     box: Box = FRANCE,
+    topic_dir: str | None = None,
 ) -> StreamingQuery:
     """Summarise every message of the snapshot topics and publish one result per message.
 
     Malformed messages go to the quarantine folder with their raw text and are never
     published. Results go to ``results_dir`` (one folder per micro-batch, so a replayed batch
-    replaces its own output), and also to the result topic when ``kafka_servers`` is given.
+    replaces its own output), and also to the result topic when ``kafka_servers`` is given, or to a folder of
+    topic records when ``topic_dir`` is.
     An empty micro-batch publishes nothing.
     """
     decoded = decode_snapshots(records.where(F.col("topic").isin(list(topics))))
@@ -107,6 +109,8 @@ def snapshot_stream_analysis(
         try:
             out = result_records(batch, box)
             write_epoch(out, results_dir, epoch_id)
+            if topic_dir:
+                write_epoch(topic_records(out.select("value"), RESULT_TOPIC), topic_dir, epoch_id)
             if kafka_servers:
                 write_topic(out.select(F.col("out_key").alias("key"), "value"), kafka_servers, RESULT_TOPIC)
             bad = batch.where(F.col("is_malformed")).select(*MESSAGE_KEYS, "broker_ts", "raw_value")
@@ -284,7 +288,7 @@ def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     if state.exists or first is None:
         return
     state.update((int(first["broker_ms"]),))
-    state.setTimeoutTimestamp(int(first["broker_ms"]) + 3 * _DAY_MS)
+    state.setTimeoutTimestamp(int(first["arrival_ms"]) + 3 * _DAY_MS)
     yield pd.DataFrame(
         {
             "topic": [first["topic"]],
@@ -301,19 +305,20 @@ def dedup_snapshots(
     """Pass on each distinct message value once: the copy that reached the broker first.
 
     Copies are recognised by the SHA-256 of the value bytes, in either topic. Per digest a small
-    state remembers that it was emitted; the state expires three days of broker time after the
-    first copy. Within a micro-batch the earliest copy (broker time, topic, partition, offset)
+    state remembers that it was emitted; the state expires three days after the first copy arrived. The
+    watermark follows the arrival of messages, so a backfill of old messages is passed on whole. Within a micro-batch the earliest copy (broker time, topic, partition, offset)
     is chosen; across micro-batches arrival order decides. Only the digest and the coordinates
     reach Python, never the values.
     """
     slim = records.select(
         *MESSAGE_KEYS,
-        F.col("timestamp").alias("broker_time"),
+        F.current_timestamp().alias("arrival"),
+        F.unix_millis(F.current_timestamp()).alias("arrival_ms"),
         (F.unix_micros("timestamp") / 1000).cast("long").alias("broker_ms"),
         value_digest().alias("digest"),
     )
     firsts = (
-        slim.withWatermark("broker_time", LATE_TOLERANCE)
+        slim.withWatermark("arrival", LATE_TOLERANCE)
         .groupBy("digest")
         .applyInPandasWithState(
             _first_copy,

@@ -3,6 +3,7 @@
 import json
 import re
 import tempfile
+from datetime import datetime
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -290,3 +291,40 @@ def test_compaction_keeps_results(spark):
     assert sorted(tuple(r) for r in jobs.read_sessions(spark, f"{base}/s").collect()) == sorted(
         tuple(r) for r in jobs.read_sessions(spark, f"{full}/s").collect()
     )
+
+
+def test_a_backfill_of_old_messages_is_passed_on_whole(spark):
+    """Broker times ten days behind, and copies before and after a restart; the messages are made up."""
+    base = fresh()
+    schema = "key string, value string, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    record = lambda value, offset, day: ("0", value, "t", 0, offset, datetime(2026, 1, day), 0)
+    for part, rows in (("a", [record("new", 1, 20), record("first", 2, 21)]), ("b", [record("old", 3, 10), record("new", 4, 11)]), ("c", [record("older", 5, 1), record("old", 6, 2)])):
+        spark.createDataFrame(rows, schema).withColumn("value", F.col("value").cast("binary")).write.parquet(f"{base}/source/{part}")
+        stream = read_topic_files(spark, f"{base}/source/*", streaming=True)
+        jobs.dedup_snapshots(stream, f"{base}/out", f"{base}/ck").awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(f"{base}/out").collect()) == [1, 2, 3, 5]
+
+
+def test_latest_states_and_routes_across_a_restart(spark):
+    folder = tables_dir(SCALE)
+    once = fresh()
+    land(spark, folder, "snapshot_messages", f"{once}/source")
+    whole = lambda: read_topic_files(spark, f"{once}/source", streaming=True)
+    jobs.latest_state(whole(), f"{once}/latest", f"{once}/ck1").awaitTermination()
+    jobs.late_quarantine(whole(), f"{once}/routes", f"{once}/ck2").awaitTermination()
+    latest = run_twice(spark, folder, lambda stream, base: jobs.latest_state(stream, f"{base}/out", f"{base}/ck"))
+    routes = run_twice(spark, folder, lambda stream, base: jobs.late_quarantine(stream, f"{base}/out", f"{base}/ck"))
+    assert_same_bag(jobs.read_latest_states(spark, f"{latest}/out").collect(), jobs.read_latest_states(spark, f"{once}/latest").collect(), "latest")
+    assert_same_bag(jobs.read_routes(spark, f"{routes}/out").collect(), jobs.read_routes(spark, f"{once}/routes").collect(), "routes")
+
+
+def test_results_are_published_as_topic_records(spark):
+    folder, base = tables_dir(SCALE), fresh()
+    land(spark, folder, "snapshot_messages", f"{base}/source")
+    stream = read_topic_files(spark, f"{base}/source", streaming=True)
+    jobs.snapshot_stream_analysis(
+        stream, f"{base}/results", f"{base}/bad", f"{base}/ck", trigger="available_now", topic_dir=f"{base}/topic"
+    ).awaitTermination()
+    published = read_topic_files(spark, f"{base}/topic").collect()
+    assert {(r.topic, bytes(r.key)) for r in published} == {("SResult", b"0")}
+    assert sorted(bytes(r.value).decode() for r in published) == sorted(r.value for r in jobs.read_results(spark, f"{base}/results").collect())

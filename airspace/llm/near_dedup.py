@@ -30,7 +30,7 @@ COORDINATES = 128
 BAND = 4
 _EMPTY = np.uint64(2**64 - 1)
 _CHUNKS_PER_PARTITION = 4
-_NOTHING_EARLY = pa.table({x: pa.array([], pa.int64()) for x in ("shingle", "set_id", "component", "size", "reach")} | {"first": pa.array([], pa.bool_())})
+_NOTHING_EARLY = pa.table({x: pa.array([], pa.int64()) for x in ("shingle", "set_id", "size", "reach")} | {"first": pa.array([], pa.bool_())})
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -155,38 +155,59 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
-def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` of different components that can be similar enough, and few others.
+def early_shingles(sets: DataFrame) -> DataFrame:
+    """Shared shingles at the early places of each set, by which sets that can be similar enough meet.
 
     Shingles are ordered from the rarest to the most frequent one. The first shingle that two similar sets
     share stands early in both, or too few would follow it: within the first seventh of the smaller set and
     the first quarter of the larger one. So texts that share a template, but not enough of it, never meet:
-    their own shingles fill the early places. ``sets`` has ``set_id, n_shingles, text, component``.
+    their own shingles fill the early places. ``sets`` has ``set_id, n_shingles, text``. Returns ``shingle,
+    set_id, size``, ``reach`` (shingles from this one on), and ``first`` (whether in the first seventh).
     """
     chunks = _CHUNKS_PER_PARTITION * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = sets.withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.lit(chunks)).cast("int"))
     counts = sets.select("chunk", "text").groupBy("chunk").applyInArrow(_count_shingles, "chunk int, shingle long, held long")
     total = F.sum("held").over(Window.partitionBy("shingle"))  # a row for each chunk at most
     shared = counts.withColumn("total", total).where("total > 1").select("chunk", "shingle", "total")
-    early = _stored(
+    return _stored(
         sets.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-            _early_shingles, "shingle long, set_id long, component long, size long, reach long, first boolean"
+            _early_shingles, "shingle long, set_id long, size long, reach long, first boolean"
         )
     )
 
+
+def _can_be_similar(a: str, b: str) -> str:
+    """Whether enough shingles can follow a shared one, in sets of different components."""
+    return (
+        f"component_{a} != component_{b} "
+        f"and least(reach_{a}, reach_{b}) * {100 + LEAST_PERCENT} >= (size_{a} + size_{b}) * {LEAST_PERCENT}"
+    )
+
+
+def pairs_with_typical_sets(early: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets with one other set for each of their early shingles: the one with the fewest rare shingles.
+
+    In a group of edited copies that is the copy most like all others, so most links of a group are among these pairs.
+    """
+    typical = early.groupBy("shingle").agg(F.max_by(F.struct("set_id", "size", "reach", "component"), F.struct(F.col("reach") / F.col("size"), "set_id")).alias("b"))
+    columns = ("set_id", "size", "reach", "component")
+    typical = typical.select("shingle", *(F.col(f"b.{x}").alias(f"{x}_b") for x in columns))
+    sets = early.select("shingle", *(F.col(x).alias(f"{x}_a") for x in columns))
+    return sets.join(typical, "shingle").where(_can_be_similar("a", "b")).select("set_id_a", "set_id_b").distinct().toDF("a", "b")
+
+
+def pairs_by_rare_shingles(early: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of different components that can be similar enough, and few others."""
     # Where most sets of a shingle are linked already, only the others are held against them.
     main = early.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")
     )
     early = _stored(early.join(main.where("n > 1").drop("n"), "shingle").withColumn("outside", F.expr("component != main")).drop("main"))
-    smaller, larger = (early.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in early.columns[1:])) for side in "ab")
+    smaller, larger = (early.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in early.columns if x != "shingle")) for side in "ab")
     smaller = smaller.where("first_a")
-    can_be_similar = (
-        "component_a != component_b and (size_a < size_b or size_a = size_b and set_id_a < set_id_b) "
-        f"and least(reach_a, reach_b) * {100 + LEAST_PERCENT} >= (size_a + size_b) * {LEAST_PERCENT}"
-    )
-    met = smaller.where("outside_a").join(larger, "shingle").where(can_be_similar).select("set_id_a", "set_id_b")
-    met = met.union(smaller.where("not outside_a").join(larger.where("outside_b"), "shingle").where(can_be_similar).select("set_id_a", "set_id_b"))
+    wanted = f"(size_a < size_b or size_a = size_b and set_id_a < set_id_b) and {_can_be_similar('a', 'b')}"
+    met = smaller.where("outside_a").join(larger, "shingle").where(wanted).select("set_id_a", "set_id_b")
+    met = met.union(smaller.where("not outside_a").join(larger.where("outside_b"), "shingle").where(wanted).select("set_id_a", "set_id_b"))
     return met.distinct().toDF("a", "b")
 
 
@@ -210,13 +231,12 @@ def _early_shingles(own: pa.Table, shared: pa.Table) -> pa.Table:
             order = np.lexsort((hashes, total, rows))
             rows, hashes, total = rows[order], hashes[order], total[order]
             size = np.bincount(rows, minlength=part.num_rows)
-            reach = (np.cumsum(size)[rows] - np.arange(len(rows)))
+            reach = np.cumsum(size)[rows] - np.arange(len(rows))
             early = np.flatnonzero((total > 1) & (reach * 100 >= size[rows] * LEAST_PERCENT))
             rows, reach = rows[early], reach[early]
             parts.append(pa.table({
                 "shingle": hashes[early].view(np.int64),
                 "set_id": part["set_id"].take(pa.array(rows)),
-                "component": part["component"].take(pa.array(rows)),
                 "size": size[rows],
                 "reach": reach,
                 "first": reach * (100 + LEAST_PERCENT) >= size[rows] * 2 * LEAST_PERCENT,
@@ -253,8 +273,11 @@ def _link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     # Last, sets that still share a bucket with another component, through the rare shingles they have in common.
     placed = _with_component(buckets.select("bucket", "set_id"), components).select("bucket", "set_id", "component")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = placed.join(mixed, "bucket", "left_semi").select("set_id", "component").distinct()
-    return connected_components(components.union(_confirm(pairs_by_rare_shingles(texts.join(apart, "set_id")), texts)))
+    early = early_shingles(texts.join(placed.join(mixed, "bucket", "left_semi").select("set_id").distinct(), "set_id"))
+    for pairs_of in (pairs_with_typical_sets, pairs_by_rare_shingles):
+        links = _confirm(pairs_of(_with_component(early, components)), texts)
+        components = connected_components(components.union(links))
+    return components
 
 
 def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from conftest import tables_dir
 from invented_corpus import corpus, no_documents, texts
 
@@ -132,8 +133,9 @@ def test_rare_shingles_bring_few_pairs_together(spark):
     template = invent(100)
     texts = [f"{template} {invent(100)}" for _ in range(50)]
     texts.append(texts[-1] + " end")
-    sets = [(i, 196 + i // 50, text, i) for i, text in enumerate(texts)]
-    pairs = near_dedup.pairs_by_rare_shingles(spark.createDataFrame(sets, "set_id long, n_shingles long, text string, component long"))
+    sets = [(i, 196 + i // 50, text) for i, text in enumerate(texts)]
+    early = near_dedup.early_shingles(spark.createDataFrame(sets, "set_id long, n_shingles long, text string"))
+    pairs = near_dedup.pairs_by_rare_shingles(early.withColumn("component", F.col("set_id")))
     assert [tuple(r) for r in pairs.collect()] == [(49, 50)]
 
 

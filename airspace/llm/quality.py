@@ -1,8 +1,9 @@
 """Text quality by positive-unlabelled learning.
 
-Only good texts are trusted as labels; the rest of the corpus is unlabelled and holds a known share of
-good texts. A linear model is fitted so that its non-negative, unbiased risk is least: the risk on
-unlabelled texts as if all were bad, less what the good ones among them contribute, never below zero.
+Only good texts are trusted as labels; the rest of the corpus is unlabelled, and the share of good texts
+in it (the class prior) is estimated. A linear model is fitted so that its non-negative, unbiased risk is
+least: the risk on unlabelled texts as if all were bad, less what the good ones among them contribute,
+never below zero.
 
 Features are how often kinds of characters follow each other in a text, and how often a word stands
 again one to three words later. So they see layout, punctuation, case and repetition, whatever a text's
@@ -90,20 +91,37 @@ def fit_positive_unlabelled(
     return QualityModel(theta[:-1], float(theta[-1]))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, certainty: float = 0.9) -> float:
+    """Share of positives among the unlabelled, from scores of rows that the scoring model has not seen.
+
+    Above any score lies at least that share of what lies there among positives alone, and no more where
+    unlabelled rows above it are all positive. So the share is the least ratio of the two, taken where the
+    ratio and its sampling error (at ``certainty``) are least together. Without rows to compare it is one half.
+    """
+    if len(positive) < 2 or len(unlabelled) < 2:
+        return 0.5
+    model = fit_positive_unlabelled(positive[::2], unlabelled[::2], 0.5)
+    good, mixed = (np.sort(model.score(x[1::2])) for x in (positive, unlabelled))
+    above_good = 1 - np.arange(len(good)) / len(good)
+    above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
+    error = sum(np.sqrt(np.log(4 / (1 - certainty)) / (2 * len(x))) for x in (good, mixed))
+    best = np.argmin((above_mixed + error) / above_good)
+    return float(np.clip(above_mixed[best] / above_good[best], 0.01, 0.99))
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", most_docs: int = 6000) -> QualityModel:
     """Fit on at most about ``most_docs`` good texts and as many unlabelled ones.
 
-    ``labels`` (``doc_id, good``) tells the good documents and, by its share of them, the class prior; no
-    text is used as a bad example. Documents are chosen by a hash of their identifiers.
+    ``labels`` (``doc_id, good``) tells the good documents; its other rows are not used, so it may hold good
+    ones only. Documents are chosen by a hash of their identifiers.
     """
-    known = labels.where("good is not null and doc_id is not null")
-    goods, total = known.agg(F.coalesce(F.sum(F.col("good").cast("int")), F.lit(0)), F.count("*")).first()
-    n_docs = docs.count()
+    known = labels.where("good and doc_id is not null")
+    goods, n_docs = known.count(), docs.count()
 
     def drawn(column: Column | str, share: float, salt: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(salt), column), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30))
 
-    trusted = known.where(F.col("good") & drawn("doc_id", most_docs / max(1, goods), "good")).select(F.col("doc_id").alias("__doc_id"))
+    trusted = known.where(drawn("doc_id", most_docs / max(1, goods), "good")).select(F.col("doc_id").alias("__doc_id"))
     samples = (
         docs.join(F.broadcast(trusted), docs[doc_id] == F.col("__doc_id"), "left_semi"),  # as many rows as most_docs bounds
         docs.where(drawn(doc_id, most_docs / max(1, n_docs), "unlabelled")),
@@ -118,7 +136,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
         np.frombuffer(b"".join(x.select(text).mapInArrow(features, "features binary").toArrow()["features"].to_pylist()), np.float32).reshape(-1, N_FEATURES)
         for x in samples
     )
-    return fit_positive_unlabelled(positive, unlabelled, goods / total if total else 0.5)
+    return fit_positive_unlabelled(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:

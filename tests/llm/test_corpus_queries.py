@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from invented_corpus import corpus, no_documents, texts
 
-from airspace.llm import byte_bpe, language_id, license_scan, mixing, near_dedup, queries
+from airspace.llm import byte_bpe, language_id, license_scan, mixing, near_dedup, quality, queries
 from airspace.llm.license_texts import SENTENCES
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -292,3 +292,30 @@ def test_held_out_quality_and_language(spark):
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").where("lang is not null")
     rows = queries.document_languages(spark, folder).where("held_out").join(truth, "doc_id").collect()
     assert np.mean([r.lang_pred == r.lang for r in rows]) >= 0.95
+
+
+def test_quality_from_good_labels_alone(spark):
+    """Bad texts are told apart though no label names one."""
+    folder = tables_dir("sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good"))
+    taught = F.col("doc_id") % 3 != 0
+    rows = docs.join(labels.where("quality is not null"), "doc_id").where(~taught)
+    scored = rows.select("quality", quality.quality_score("text", quality.learn_quality(docs.where(taught), good.where(taught))).alias("score"))
+    assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in scored.collect()]) >= 0.95
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.85])
+def test_share_of_good_texts_is_estimated(share):
+    draw = np.random.default_rng(3)
+    rows = lambda count, centre: draw.normal(centre, 0.3, (count, quality.N_FEATURES)).astype(np.float32)
+    goods = int(4000 * share)
+    unlabelled = draw.permutation(np.concatenate([rows(goods, 0.1), rows(4000 - goods, -0.1)]))
+    assert abs(quality.estimate_prior(rows(3000, 0.1), unlabelled) - share) < 0.06
+
+
+def test_quality_without_texts_or_labels(spark, no_documents):
+    docs = spark.read.parquet(f"{no_documents}/documents.parquet")
+    model = quality.learn_quality(docs, spark.createDataFrame([], "doc_id long, good boolean"))
+    assert docs.select(quality.quality_score("text", model)).collect() == []
+    assert 0 <= spark.range(1).select(quality.quality_score(F.lit(None).cast("string"), model)).first()[0] <= 1

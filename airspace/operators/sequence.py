@@ -189,6 +189,21 @@ def with_global_rank(df: DataFrame, order: Sequence[str], bucket: str, name: str
     return with_running_sum(df, [], order, F.lit(1).cast("long"), bucket, name)
 
 
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, width: float, ties: Sequence[str], name: str
+) -> DataFrame:
+    """The median of ``value`` for each group of ``keys`` as column ``name``; of an even number, the middle two's mean.
+
+    Rows are ranked in buckets ``width`` wide, so no task holds a whole group. ``ties`` orders equal values.
+    """
+    keys = list(keys)
+    dealt = df.select(*keys, value, *ties, F.floor(F.col(value) / width).alias("_med_b"))
+    ranked = with_running_sum(dealt, keys, [value, *ties], F.lit(1), "_med_b", "_med_r")
+    counted = ranked.join(df.groupBy(*keys).agg(F.count(value).alias("_med_n")), keys)
+    middle = F.col("_med_r").isin(F.floor((F.col("_med_n") + 1) / 2), F.floor(F.col("_med_n") / 2) + 1)
+    return counted.where(middle).groupBy(*keys).agg(F.avg(value).alias(name))
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

@@ -205,6 +205,16 @@ def shared_transponder_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return flights.shared_transponders(_states(spark, tables_dir))
 
 
+def route_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, aircraft and median duration and distance of each route between one-degree cells."""
+    return flights.route_traffic(_states(spark, tables_dir))
+
+
+def minute_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position of each aircraft at every full minute, filled in between its observations."""
+    return flights.minute_positions(_states(spark, tables_dir))
+
+
 def hotspot_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every positioned state with its traffic hot spot, learned without the last day."""
     return models.assign_hotspots(_states(spark, tables_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspace.operators import history as h
-from airspace.operators import flights, models, proximity, sketches
+from airspace.operators import flights, models, occupancy, proximity, sketches
 from airspace.sources.keyed import KeyedTable
 from airspace.sources.tables import read_table, run_dir
 from airspace.sources.topics import SNAPSHOT_TOPICS, read_topic_files, write_topic_files
@@ -205,6 +205,13 @@ def shared_transponder_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return flights.shared_transponders(_states(spark, tables_dir))
 
 
+def occupancy_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision of the hourly FRANCE box occupancy as the daily loads come in."""
+    store = run_dir(spark, "occupancy_revisions")
+    occupancy.add_daily_loads(_states(spark, tables_dir), store)
+    return occupancy.read_revisions(spark, store)
+
+
 def route_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights, aircraft and median duration and distance of each route between one-degree cells."""
     return flights.route_traffic(_states(spark, tables_dir))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airspace.sources.tables import materialize
+
 TRIE_BYTES = 96 << 20
 _BATCH_BYTES = 8 << 20
 
@@ -161,10 +163,21 @@ def distinct_texts(
 def label_exact_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: str = "largest"
 ) -> DataFrame:
-    """Every row of ``docs`` as ``doc_id, keep_id, group_size, kept, text_digest``."""
-    groups = distinct_texts(docs, doc_id, text, keep)
+    """Every row of ``docs`` as ``doc_id, keep_id, group_size, kept, text_digest``.
+
+    A text with at least a thousandth of all rows is looked up in a table sent to every task, as there are
+    at most a thousand of them. Its rows are then dealt by identifier, so that no task gets them all.
+    """
+    groups = materialize(distinct_texts(docs, doc_id, text, keep))
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("text_digest"))
-    return rows.join(groups, "text_digest").select(
+    total = groups.agg(F.coalesce(F.sum("group_size"), F.lit(0))).first()[0]
+    common = F.col("group_size") * 1000 >= total
+    found = F.struct("keep_id", "group_size")
+    known = rows.join(F.broadcast(groups.where(common).select("text_digest", found.alias("common"))), "text_digest", "left")
+    # The hash of an identifier has at most eight bytes, so it never equals a digest of 32.
+    key = F.when(F.col("common").isNull(), F.col("text_digest")).otherwise(F.unhex(F.hex(F.xxhash64("doc_id"))))
+    rare = groups.where(~common).select(F.col("text_digest").alias("key"), found.alias("rare"))
+    return known.withColumn("key", key).join(rare, "key", "left").withColumn("group", F.coalesce("common", "rare")).select("*", "group.*").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_digest"
     )
 

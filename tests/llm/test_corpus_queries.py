@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from invented_corpus import corpus, no_documents, texts
 
-from airspace.llm import byte_bpe, language_id, license_scan, mixing, near_dedup, quality, queries
+from airspace.llm import byte_bpe, exact_dedup, language_id, license_scan, mixing, near_dedup, quality, queries
 from airspace.llm.license_texts import SENTENCES
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -276,6 +276,17 @@ def test_top_k_is_that_of_all_products(spark, tmp_path):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_exact_copies_of_common_and_rare_texts(spark):
+    """A third of 3,000 rows share one text; the others come in pairs or alone."""
+    docs = spark.range(3000).selectExpr("id doc_id", "case when id % 3 = 0 then 'common' when id < 1500 then string(id div 3) else string(id) end text")
+    members = defaultdict(list)
+    for r in docs.collect():
+        members[r.text].append(r.doc_id)
+    expected = {(i, max(ids), len(ids), i == max(ids)) for ids in members.values() for i in ids}
+    found = exact_dedup.label_exact_duplicates(docs).drop("text_digest").collect()
+    assert len(found) == 3000 and {tuple(r) for r in found} == expected
+
+
 def test_every_labelled_language_is_learned(spark):
     docs = spark.range(520).selectExpr("id doc_id", "concat('l', id) lang", "translate(concat('word', id), '0123456789', 'abcdefghij') text")
     counts = language_id.learn_languages(docs)

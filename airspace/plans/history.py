@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspace.operators import history as h
-from airspace.operators import flights, models, occupancy, proximity, sketches
+from airspace.operators import conflicts, flights, models, occupancy, proximity, sketches
 from airspace.sources.keyed import KeyedTable
 from airspace.sources.tables import read_table, run_dir
 from airspace.sources.topics import SNAPSHOT_TOPICS, read_topic_files, write_topic_files
@@ -160,6 +160,11 @@ def close_approach_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proximity.close_approach_pairs(_states(spark, tables_dir))
 
 
+def conflict_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of aircraft in one snapshot that come too close within ten minutes if both keep their course."""
+    return conflicts.conflict_forecast(_states(spark, tables_dir))
+
+
 def proximity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of aircraft linked by close approaches, per snapshot."""
     return proximity.connected_components(close_approach_pairs(spark, tables_dir))

@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from airspace.operators.conflicts import conflict_forecast
+from airspace.operators.conflicts import _PAIRS, _neighbours, _whole_snapshots, conflict_forecast
 from airspace.plans import history
 from conftest import tables_dir
 from test_history_jobs import distinct_rows
@@ -64,3 +65,23 @@ def test_conflicts_near_a_pole_and_the_date_line(spark):
     given = spark.createDataFrame(states, "snapshot_id long, pos int, icao24 string, " + ", ".join(f"{x} double" for x in NUMBERS))
     found = assert_same_conflicts(conflict_forecast(given), states)
     assert len({t for *_, t in found}) > 10
+
+
+def test_neighbours_are_all_pairs_within_reach_once():
+    draw = np.random.default_rng(3)
+    snapshot = np.sort(draw.integers(0, 3, 2700))
+    place = draw.normal(0, 1, (3, 2700)) * draw.choice([0.3, 4], 2700)
+    parts = list(_neighbours(snapshot, place, 1.0))
+    found = [tuple(sorted(pair)) for a, b in parts for pair in zip(a.tolist(), b.tolist())]
+    assert len(found) == len(set(found)) > _PAIRS and len(parts) > 1
+    assert all(snapshot[a] == snapshot[b] for a, b in found)
+    near = (((place[:, :, None] - place[:, None]) ** 2).sum(axis=0) <= 1) & (snapshot[:, None] == snapshot)
+    assert set(zip(*(x.tolist() for x in np.nonzero(np.triu(near, 1))))) <= set(found)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 20])
+def test_snapshots_stay_whole_across_batches(size):
+    ids = [1, 1, 1, 2, 3, 3, 3, 3, 3, 3, 3, 4, 4, 5]
+    table = pa.table({"snapshot_id": ids})
+    parts = [x["snapshot_id"].to_pylist() for x in _whole_snapshots(iter(table.to_batches(max_chunksize=size)))]
+    assert sum(parts, []) == ids and sum(len(set(x)) for x in parts) == 5

@@ -55,3 +55,8 @@ def test_global_orders_window_per_bucket(spark):
         p = plan(out)
         assert re.search(r"windowspecdefinition\(bucket#\d+L?, t#\d+", p)
         assert sorted(r["g"] for r in out.collect()) == list(range(1, 1001)) if "g" in out.columns else True
+
+
+def test_conflict_forecast_moves_every_state_once(spark):
+    p = plan(history.conflict_forecast(spark, tables_dir("sf0.01")))
+    assert p.count("Exchange") == 1 and "Generate" not in p and "Join" not in p

@@ -12,7 +12,7 @@ import base64
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,8 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _UNEVEN_SPACE = re.compile(r" (?:\s|(?<=\s ))")
 _NO_TOKEN = np.int32(2**31 - 1)
 _LONG_PIECE = 256
-_KNOWN_WORDS = 400_000
-_SLICE_CHARS = 1 << 20
+_KNOWN_WORDS = 100_000
+_SLICE_CHARS = _SLICE_IDS = 1 << 20
 
 
 class PairTable:
@@ -74,14 +74,24 @@ class PairTable:
         return out.reshape(left.shape)
 
 
+def _ranks(vocabulary: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
+
+
+def _by_rank(ranks: dict[bytes, int]) -> list[bytes]:
+    """Tokens at the places of their ranks."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 class ByteBpe:
-    """Encoder and decoder for one vocabulary of ranks."""
+    """Encoder for one vocabulary of ranks."""
 
     def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
-        self._rank = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-        self._token = [b""] * (max(self._rank.values()) + 1)
-        for token, rank in self._rank.items():
-            self._token[rank] = token
+        self._rank = _ranks(vocabulary)
+        self._token = _by_rank(self._rank)
         pairs = [
             (self._rank[token[:k]], self._rank[token[k:]], rank)
             for token, rank in self._rank.items()
@@ -103,11 +113,15 @@ class ByteBpe:
                 first, *rest = text.split(" ")
                 words.append([first, *[" " + x for x in rest]])
         if len(self._known) > _KNOWN_WORDS:
-            self._known = {}
+            self.forget()
         self._learn([w for w in set(chain.from_iterable(words)) if w not in self._known])
         ids = [b"".join(map(self._known.__getitem__, own)) for own in words]
         return np.frombuffer(b"".join(ids), dtype=np.int32), np.array([len(x) // 4 for x in ids], dtype=np.int64)
 
+    def forget(self) -> None:
+        """Let go of the words met so far."""
+        self._known = {}
+
     def _learn(self, words: list[str]) -> None:
         """Encode words not met before and remember their ids, as bytes of 32-bit integers."""
         pieces = [[w] if w[1:].isalpha() and w[0] == " " else self._find(w) for w in words]
@@ -181,9 +195,6 @@ class ByteBpe:
                     heapq.heappush(heap, (r, j))
         return np.array([x for x in ids if x is not None], dtype=np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._token.__getitem__, ids))
-
 
 def _slices(texts: pa.Array) -> Iterator[list[str]]:
     """Texts in groups of about a million characters; a null text is an empty one."""
@@ -203,6 +214,35 @@ def _codec(vocabulary: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(vocabulary, pattern)
 
 
+@lru_cache(maxsize=2)
+def _tokens(vocabulary: bytes) -> pa.Array:
+    return pa.array(_by_rank(_ranks(vocabulary)), pa.binary())
+
+
+def _encoded(batches: Iterable[pa.Array], codec: ByteBpe) -> Iterator[pa.Array]:
+    """Token ids of all texts, a slice at a time. A worker outlives its task, so the words met are let go at the end."""
+    try:
+        for texts in batches:
+            for part in _slices(texts):
+                ids, counts = codec.encode(part)
+                offsets = np.concatenate([[0], np.cumsum(counts)])
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+    finally:
+        codec.forget()
+
+
+def _decoded(batches: Iterable[pa.Array], tokens: pa.Array) -> Iterator[pa.Array]:
+    """Bytes of all lists of token ids, about a million ids at a time."""
+    for lists in batches:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        cuts = (np.flatnonzero(np.diff(ends // _SLICE_IDS)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(lists)]):
+            part = lists[start:end]
+            offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))])
+            pieces = pc.fill_null(tokens.take(part.flatten()), b"")
+            yield pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces), b"")
+
+
 def encode_bpe(text: Column | str, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column as ``array<int>``; a null text is an empty one.
 
@@ -210,12 +250,8 @@ def encode_bpe(text: Column | str, vocabulary: bytes, pattern: str = SPLIT_PATTE
     """
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary, pattern)
-        parts = [codec.encode(part) for part in _slices(texts)]
-        ids, counts = (np.concatenate([np.zeros(0, np.int32), *x]) for x in (zip(*parts) if parts else ([], [])))
-        offsets = np.concatenate([[0], np.cumsum(counts)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _encoded(texts, _codec(vocabulary, pattern))
 
     # Marked so that the optimizer never repeats the work for each use of the ids.
     return encode.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
@@ -225,11 +261,7 @@ def decode_bpe(ids: Column | str, vocabulary: bytes) -> Column:
     """Bytes that a column of token ids stands for; null ids, or a null list, stand for none."""
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary, SPLIT_PATTERN)
-        if lists.values.null_count:
-            lists = pa.array([[i for i in x or [] if i is not None] for x in lists.to_pylist()], lists.type)
-        flat, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-        return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.binary())
+    def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _decoded(lists, _tokens(vocabulary))
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)

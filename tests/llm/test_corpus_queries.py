@@ -9,6 +9,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from conftest import tables_dir
@@ -64,6 +65,18 @@ def test_token_ids_are_those_of_the_usual_encoder(spark, corpus, texts):
         assert row.decoded_sha256 == sha((text or "").encode())
 
 
+def test_large_batches_are_encoded_and_decoded_in_parts():
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    codec = byte_bpe.ByteBpe(vocabulary)
+    texts = ["", None, *(f"{k} Straße, né 東京 " * 9000 for k in range(30)), None, "end"]
+    ids = list(byte_bpe._encoded([pa.array(texts)], codec))
+    assert len(ids) > 3 and not codec._known
+    lists = pa.array([None, [None], *(x for part in ids for x in part.to_pylist())], pa.list_(pa.int32()))
+    parts = list(byte_bpe._decoded([lists[:0], lists[:1], lists[1:]], byte_bpe._tokens(vocabulary)))
+    assert len(parts) > 4
+    assert [x for part in parts for x in part.to_pylist()] == [b"", b"", *((x or "").encode() for x in texts)]
+
+
 def test_exact_duplicates_keep_the_largest_identifier(spark, corpus, texts):
     groups = defaultdict(list)
     for doc_id, text in texts.items():
